@@ -132,3 +132,45 @@ def split_line(line: str):
     if ts is None:
         return "bad_time", None, payload
     return route(payload)[0], ts, payload
+
+
+def haversine(lat1, lon1, lat2, lon2):
+    r = math.pi / 180.0
+    dlat = (lat2 - lat1) * r
+    dlon = (lon2 - lon1) * r
+    a = math.sin(dlat / 2) ** 2 + math.cos(lat1 * r) * math.cos(lat2 * r) * math.sin(dlon / 2) ** 2
+    return 2 * 6_371_000.0 * math.asin(math.sqrt(a))
+
+
+def walk_clusters(points):
+    """points: list of (tst, lat, lon) of one device; returns cluster per point (1-based)."""
+    out = []
+    cluster = 0
+    anchor = None
+    for tst, lat, lon in sorted(points):
+        if anchor is None or haversine(anchor[0], anchor[1], lat, lon) > 100.0:
+            cluster += 1
+            anchor = (lat, lon)
+        out.append((tst, cluster))
+    return out
+
+
+def stops_and_trips(points):
+    """Stops (start, end, count) and trips (start, end, count) of one device."""
+    clusters = walk_clusters(points)
+    by = {}
+    for tst, c in clusters:
+        by.setdefault(c, []).append(tst)
+    stop_ids = {c for c, ts in by.items() if len(ts) >= 2 and max(ts) - min(ts) >= 600}
+    stops = sorted((min(by[c]), max(by[c]), len(by[c])) for c in stop_ids)
+    trips, run = [], []
+    for tst, c in clusters:
+        if c in stop_ids:
+            if len(run) >= 2:
+                trips.append((run[0], run[-1], len(run)))
+            run = []
+        else:
+            run.append(tst)
+    if len(run) >= 2:
+        trips.append((run[0], run[-1], len(run)))
+    return stops, trips
