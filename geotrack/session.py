@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir
+    if spark.sparkContext.master.startswith("local"):
+        # Local mode runs on one machine, so its own folder is shared storage.
+        local_dir = tempfile.mkdtemp(prefix="geotrack-checkpoint-")
+        spark.sparkContext.setCheckpointDir(local_dir)
+        return spark.sparkContext.getCheckpointDir() or local_dir
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir (a shared folder) "
         "or call SparkContext.setCheckpointDir before running write jobs"
