@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -28,6 +29,10 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, dt.datetime):
+        return v.date() if v.time() == dt.time(0) and v.tzinfo is None else v
+    if isinstance(v, dt.date):
+        return v
     if isinstance(v, float):
         if math.isnan(v):
             return None
