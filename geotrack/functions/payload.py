@@ -55,17 +55,31 @@ def _overflows(text: Column) -> Column:
     return F.when(text.rlike(_MAYBE_HUGE_RE), huge).otherwise(F.lit(False))
 
 
+def parse_items(text: Column) -> Column:
+    """The text parsed as the items of a JSON array: ``[`` text ``]``.
+
+    The text is exactly one JSON value (white space around allowed) when
+    this parses to exactly one item, and that item is the value; so one
+    parse both checks the whole text and yields the value.
+    """
+    arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_variant_get(arr, "$", "array<variant>")
+
+
+def is_json_items(items: Column, text: Column) -> Column:
+    """Validity of ``text`` given ``parse_items(text)``."""
+    return F.coalesce(F.size(items) == 1, F.lit(False)) & ~_overflows(text)
+
+
 def is_json(text: Column) -> Column:
     """Whether the whole text is exactly one JSON value (white space allowed)."""
-    as_item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return (text.isNotNull() & as_item.isNotNull() & as_field.isNotNull()
-            & ~_overflows(text))
+    return is_json_items(parse_items(text), text)
 
 
 def parse(text: Column) -> Column:
     """VARIANT of a payload text; null when it is not JSON."""
-    return F.when(is_json(text), F.try_parse_json(text))
+    items = parse_items(text)
+    return F.when(is_json_items(items, text), F.get(items, 0))
 
 
 def field(v: Column, key: str) -> Column:
@@ -105,3 +119,9 @@ def decode_location(v: Column) -> tuple[Column, list[Column]]:
     for ok in oks[1:]:
         accepted = accepted & ok
     return accepted, cols
+
+
+def decode_values(v: Column) -> list[Column]:
+    """The typed field columns alone (use after ``decode_location`` accepted)."""
+    return [F.try_variant_get(v, f"$.{key}", _SPARK_TYPE[kind]).alias(name)
+            for key, name, kind, _ in LOCATION_FIELDS]

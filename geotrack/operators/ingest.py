@@ -56,28 +56,28 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     Adds ``route``, ``type`` (tag of 'message' rows), ``reason`` (why a row is
     'skipped') and the 14 decoded fields (null unless route is 'location').
+    Each text is parsed once; the field checks run once per row.
     """
     t = F.col(text_col)
-    parsed = df.withColumn("_json_ok", P.is_json(t))
-    parsed = parsed.withColumn("_v", F.when(F.col("_json_ok"), F.try_parse_json(t)))
+    items = df.withColumn("_items", P.parse_items(t))
+    parsed = items.withColumn("_json_ok", P.is_json_items(F.col("_items"), t))
+    parsed = parsed.withColumn("_v", F.when(F.col("_json_ok"), F.get(F.col("_items"), 0))).drop("_items")
     v = F.col("_v")
     tagged = parsed.withColumn("_tag", P.type_tag(v))
-    accepted, fields = P.decode_location(v)
     is_loc_tag = F.coalesce(F.col("_tag") == P.LOCATION_TAG, F.lit(False))
-    decoded = tagged.select(
-        "*",
-        F.when(is_loc_tag, accepted).alias("_accepted"),
-        *[F.when(is_loc_tag & accepted, c).alias(name)
-          for c, name in zip(fields, DECODED_FIELDS)],
-    )
+    accepted, _ = P.decode_location(v)
+    checked = tagged.withColumn("_accepted", F.when(is_loc_tag, accepted))
+    ok = F.coalesce(F.col("_accepted"), F.lit(False))
+    decoded = checked.select("*", *[F.when(ok, c).alias(name)
+                                    for c, name in zip(P.decode_values(v), DECODED_FIELDS)])
     route = (
         F.when(~F.col("_json_ok"), F.lit(ROUTE_SKIPPED))
-        .when(is_loc_tag, F.when(F.col("_accepted"), F.lit(ROUTE_LOCATION)).otherwise(F.lit(ROUTE_SKIPPED)))
+        .when(is_loc_tag, F.when(ok, F.lit(ROUTE_LOCATION)).otherwise(F.lit(ROUTE_SKIPPED)))
         .otherwise(F.lit(ROUTE_MESSAGE))
     )
     reason = (
         F.when(~F.col("_json_ok"), F.lit(REASON_NOT_JSON))
-        .when(is_loc_tag & ~F.col("_accepted"), F.lit(REASON_BAD_LOCATION))
+        .when(is_loc_tag & ~ok, F.lit(REASON_BAD_LOCATION))
     )
     out = decoded.withColumn("route", route).withColumn("reason", reason)
     out = out.withColumn("type", F.when(F.col("route") == ROUTE_MESSAGE, F.col("_tag")))
@@ -90,8 +90,21 @@ def classify_stream_messages(bus: DataFrame, distinct: bool = True) -> DataFrame
     return classify(with_topic_parts(with_text(msgs)))
 
 
+def rows_with_route(classified: DataFrame, route: str) -> DataFrame:
+    """Rows of ``classified`` with the given route.
+
+    Written as an explode of a zero- or one-element array instead of a
+    filter: a filter on ``route`` would be pushed below the projections
+    that parse and check the payload, and Catalyst would then evaluate that
+    whole expression a second time inside the filter.
+    """
+    cols = classified.columns
+    one = F.when(F.col("route") == F.lit(route), F.array(F.struct(*[F.col(c) for c in cols])))
+    return classified.select(F.explode(one).alias("_r")).select("_r.*")
+
+
 def decoded_locations(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("route") == ROUTE_LOCATION)
+    return rows_with_route(classified, ROUTE_LOCATION)
 
 
 def first_arrivals(locs: DataFrame, order_col: str = "seq", extra: list[str] | None = None) -> DataFrame:

@@ -106,7 +106,7 @@ def stream_duplicates_of_store(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_quarantine_batch(spark: SparkSession, root: str) -> DataFrame:
     """Every skipped stream message with its reason ('not_json' or 'bad_location')."""
-    c = _classified(spark, root).where(F.col("route") == I.ROUTE_SKIPPED)
+    c = I.rows_with_route(_classified(spark, root), I.ROUTE_SKIPPED)
     return c.select("seq", "topic", "received_at", F.col("text").alias("payload"), "reason")
 
 
