@@ -45,15 +45,23 @@ def read_log_lines(spark: SparkSession, root: str, user: str | None = None,
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_mono"),
                    F.col("value").alias("line")))
-    # file paths come URI-encoded; '+' is literal in paths, so protect it first
-    path = F.url_decode(F.replace(F.regexp_replace(F.col("_uri"), r"^file:", ""), F.lit("+"), F.lit("%2B")))
+    # file paths come as URIs; decode to plain paths ('+' is literal in paths)
+    path = F.url_decode(F.replace(F.regexp_replace(F.col("_uri"), r"^[a-z]+:(//[^/]*)?", ""),
+                                  F.lit("+"), F.lit("%2B")))
     w = Window.partitionBy("_uri").orderBy("_block", "_mono")
     return raw.select(path.alias("path"), F.row_number().over(w).cast("bigint").alias("line_no"), "line")
 
 
 def list_log_files(spark: SparkSession, root: str, user: str | None = None,
                    device: str | None = None) -> DataFrame:
-    """Paths of the log-tree files, empty files included (no content read)."""
-    files = spark.read.format("binaryFile").load(tree_glob(root, user, device)).select("path")
-    path = F.url_decode(F.replace(F.regexp_replace(F.col("path"), r"^file:", ""), F.lit("+"), F.lit("%2B")))
-    return files.select(path.alias("path"))
+    """Paths of the log-tree files, empty files included.
+
+    File scans skip zero-length files, so the files are listed from the file
+    system metadata (the same listing Spark's file index makes), not read.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(tree_glob(root, user, device))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    paths = [st.getPath().toUri().getPath() for st in statuses if st.isFile()]
+    return spark.createDataFrame([(p,) for p in paths], "path string")
