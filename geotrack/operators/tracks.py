@@ -15,9 +15,9 @@ from geotrack.operators.sequence import DEFAULT_BUCKET_S, rank_within, relative_
 from geotrack.operators.store import TRACK_DEFAULT_LIMIT, clamp_limit
 
 _KEYS = ["user", "device"]
-# GPX document frame (version 1.1) as the track endpoint writes it.
+# GPX 1.1 document frame; the creator attribute names this library.
 GPX_HEADER = ('<?xml version="1.0" encoding="UTF-8"?>\n'
-              '<gpx version="1.1" creator="otrecorder" xmlns="http://www.topografix.com/GPX/1/1">\n'
+              '<gpx version="1.1" creator="geotrack" xmlns="http://www.topografix.com/GPX/1/1">\n'
               '  <trk>\n    <name>')
 GPX_TRACK_OPEN = "</name>\n    <trkseg>\n"
 GPX_FOOTER = "    </trkseg>\n  </trk>\n</gpx>\n"
