@@ -15,9 +15,19 @@ def is_valid_utf8(payload: Column) -> Column:
     return F.is_valid_utf8(payload.cast("string"))
 
 
+# The Unicode White_Space characters: TAB, LF, VT, FF, CR, space, NEL, NBSP,
+# OGHAM SPACE MARK, EN QUAD .. HAIR SPACE (U+2000-U+200A), LINE SEPARATOR,
+# PARAGRAPH SEPARATOR, NARROW NBSP, MEDIUM MATHEMATICAL SPACE, IDEOGRAPHIC SPACE.
+UNICODE_WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trim_unicode(s: Column) -> Column:
     """Strip Unicode white space (space, TAB, CR, NBSP, ...) at both ends."""
-    return F.regexp_replace(s, r"(?U)^\s+|\s+$", "")
+    return F.trim(s, F.lit(UNICODE_WHITE_SPACE))
 
 
 def xml_escape(s: Column) -> Column:

@@ -27,6 +27,14 @@ REASON_NOT_JSON = "not_json"
 REASON_BAD_LOCATION = "bad_location"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the input arrives in
+    fewer splits (a few small files); large inputs are left as they are, so
+    no shuffle is added where the scan is already parallel."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def distinct_messages(bus: DataFrame) -> DataFrame:
     """One row per ``seq``: rows repeating a seq are copies of one message.
 
@@ -137,7 +145,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     ``outcome`` is its route. ``received_at`` is the line time.
     """
     trimmed = trim_unicode(F.col("line"))
-    df = lines.withColumn("_trim", trimmed)
+    df = spread(lines).withColumn("_trim", trimmed)
     parts = F.split(F.col("_trim"), "\t", 3)
     df = df.withColumn("_parts", parts)
     blank = F.col("_trim") == ""

@@ -119,15 +119,20 @@ def rfc3339(s: str):
         return None
 
 
+# Characters with the Unicode White_Space property (what the trim rule removes).
+WHITE_SPACE = "".join(chr(c) for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+                                        *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+
+
 def split_line(line: str):
     """(outcome, received_at, payload) of one log line."""
-    t = line.strip()
+    t = line.strip(WHITE_SPACE)
     if t == "":
         return "blank", None, None
     parts = t.split("\t", 2)
     if len(parts) < 3:
         return "malformed", None, None
-    payload = parts[2].strip()
+    payload = parts[2].strip(WHITE_SPACE)
     ts = rfc3339(parts[0])
     if ts is None:
         return "bad_time", None, payload

@@ -101,6 +101,14 @@ PAYLOADS = [
 ]
 
 
+def test_trim_keeps_non_white_space_controls(spark):
+    # made-up lines: U+001F is a control character but not white space
+    df = spark.createDataFrame([("\u3000\t x \u001f\r",), ("\u00a0\u2003",)], "line string")
+    from geotrack.functions.text import trim_unicode
+    got = [r.t for r in df.select(trim_unicode(F.col("line")).alias("t")).collect()]
+    assert got == ["x \u001f", ""]
+
+
 def test_hand_made_payloads(spark):
     df = spark.createDataFrame([(p,) for p, _, _ in PAYLOADS], "text string")
     got = I.classify(df).select("text", "route", "type").collect()
