@@ -85,3 +85,50 @@ def test_validation_and_answers(spark, scale):
     near = R.near_for_requests(spark, root).toPandas().sort_values(["request_id", "pos"])
     got_near = {k: list(g.id) for k, g in near.groupby("request_id")}
     assert {k: v for k, v in expected_near.items() if v} == got_near
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_box_latest_and_device_answers(spark, scale):
+    root = data_root(scale)
+    req = pd.read_parquet(f"{root}/area_requests.parquet")
+    locs = pd.read_parquet(f"{root}/locations.parquet", columns=["id", "user", "device", "tst", "lat", "lon"])
+    latest = locs.sort_values("tst").groupby(["user", "device"]).tail(1)
+    devices = locs.groupby(["user", "device"]).agg(location_count=("id", "size"), first_tst=("tst", "min"),
+                                                   last_tst=("tst", "max")).reset_index()
+    exp_box, exp_latest, exp_dev = {}, set(), set()
+    for r in req.itertuples():
+        ok, f, t = _valid(r)
+        if not ok:
+            continue
+        if r.kind == "bbox":
+            m = locs[(locs.lat >= r.min_lat) & (locs.lat <= r.max_lat) & (locs.lon >= r.min_lon) & (locs.lon <= r.max_lon)]
+            if isinstance(r.user, str):
+                m = m[m.user == r.user]
+            if isinstance(r.device, str):
+                m = m[m.device == r.device]
+            if f is not None:
+                m = m[m.tst >= f]
+            if t is not None:
+                m = m[m.tst <= t]
+            desc = r.sort_order == "desc"
+            keys = sorted(m.itertuples(), key=lambda x: ((-x.tst if desc else x.tst), x.user.encode(), x.device.encode()))
+            n = min(max(10_000 if pd.isna(r.row_limit) else int(r.row_limit), 1), 100_000)
+            if keys[:n]:
+                exp_box[r.request_id] = [x.id for x in keys[:n]]
+        elif r.kind == "latest":
+            m = latest
+            if isinstance(r.user, str):
+                m = m[m.user == r.user]
+            if isinstance(r.device, str):
+                m = m[m.device == r.device]
+            exp_latest |= {(r.request_id, x.user, x.device, x.id, x.tst) for x in m.itertuples()}
+        elif r.kind == "devices":
+            m = devices if not isinstance(r.user, str) else devices[devices.user == r.user]
+            exp_dev |= {(r.request_id, x.user, x.device, x.location_count, x.first_tst, x.last_tst)
+                        for x in m.itertuples()}
+    box = R.bbox_for_requests(spark, root).toPandas().sort_values(["request_id", "pos"])
+    assert {k: list(g.id) for k, g in box.groupby("request_id")} == exp_box
+    got_latest = {tuple(x) for x in R.latest_for_requests(spark, root).toPandas().itertuples(index=False)}
+    assert got_latest == exp_latest
+    got_dev = {tuple(x) for x in R.devices_for_requests(spark, root).toPandas().itertuples(index=False)}
+    assert got_dev == exp_dev
