@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from geotrack.functions.geo import box_around, haversine_m, in_box, round_centi
 from geotrack.functions.time import parse_bound
+from geotrack.operators.ids import assign_ids
 from geotrack.schema import LOCATION_COLUMNS
 
 # Row limits of the service: default history, box and track limits, and the
@@ -228,8 +229,12 @@ def near(locs: DataFrame, lat: float, lon: float, radius_m: float,
     d = haversine_m(F.lit(lat), F.lit(lon), F.col("lat"), F.col("lon"))
     within = cand.withColumn("_d", d).where(F.col("_d") <= F.lit(float(radius_m)))
     order_cols = [F.col("_d").asc()] + time_order(False)
-    top = within if unlimited else within.orderBy(*order_cols).limit(n)
-    return with_pos(top, order_cols).withColumn("distance_m", round_centi(F.col("_d"))).drop("_d")
+    if unlimited:
+        # number every qualifying row without a single-partition window
+        ranked = assign_ids(within, order_cols, start=0, out="pos")
+    else:
+        ranked = with_pos(within.orderBy(*order_cols).limit(n), order_cols)
+    return ranked.withColumn("distance_m", round_centi(F.col("_d"))).drop("_d")
 
 
 # ---------------------------------------------------------------- geometry summaries
