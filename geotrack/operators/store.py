@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrack.functions.geo import box_around, haversine_m, in_box, round_centi
-from geotrack.functions.time import parse_bound
+from geotrack.functions.time import parse_bound, utc_date
 from geotrack.operators.ids import assign_ids
 from geotrack.schema import LOCATION_COLUMNS
 
@@ -54,8 +54,18 @@ class LocationFilter:
         return preds
 
     def apply(self, df: DataFrame) -> DataFrame:
+        """Filter ``df``. On a store partitioned by ``tst_date`` the time bounds
+        are also stated on the date, so whole date partitions are skipped
+        (the optimizer does not derive that predicate from tst)."""
         for p in self.predicates():
             df = df.where(p)
+        if "tst_date" in df.columns:
+            lo = parse_bound(self.from_tst)
+            hi = parse_bound(self.to_tst)
+            if lo is not None:
+                df = df.where(F.col("tst_date") >= utc_date(F.lit(lo)))
+            if hi is not None:
+                df = df.where(F.col("tst_date") <= utc_date(F.lit(hi)))
         return df
 
 

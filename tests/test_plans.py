@@ -36,3 +36,25 @@ def test_python_only_in_stop_walk(spark, sf001):
                store_reports.near_search(spark, sf001)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_time_bounds_prune_date_partitions(spark, sf001):
+    from geotrack.operators.store import LocationFilter, history
+    from geotrack.plans import export_jobs
+    from pyspark.sql import functions as F
+    export_jobs.store_by_date_partitions(spark, sf001).collect()
+    # the rewritten store is the newest by-date folder under the checkpoint root
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = sorted((st.getModificationTime(), st.getPath().toString()) for st in fs.listStatus(root)
+                     if "by-date" in st.getPath().getName())
+    table = spark.read.parquet(folders[-1][1])
+    flt = LocationFilter(from_tst=1772323200, to_tst=1772409600)
+    df = history(table, flt, limit=100_000)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(tst_date" in plan and "tst_date#" in plan
+    plain = history(spark.read.parquet(f"{sf001}/locations.parquet"), flt, limit=100_000)
+    assert sorted(r.id for r in df.collect()) == sorted(r.id for r in plain.collect())
+    assert table.where(F.col("tst_date").isNull()).count() == 0
