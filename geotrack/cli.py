@@ -51,7 +51,8 @@ def cmd_export(spark: SparkSession, args) -> None:
 def cmd_record(spark: SparkSession, args) -> None:
     source = RC.read_bus_stream(spark, args.stream, args.glob, args.max_files_per_trigger)
     query = RC.record_stream(source, _store(args), RC.RecorderPaths(args.state),
-                             available_now=args.processing_time is None, processing_time=args.processing_time)
+                             available_now=args.processing_time is None, processing_time=args.processing_time,
+                             topic_filter=args.topic_filter)
     query.awaitTermination()
 
 
@@ -100,6 +101,7 @@ def main(argv: list[str] | None = None) -> None:
     sp.add_argument("--glob", help="file-name pattern of the stream files")
     sp.add_argument("--state", required=True, help="recorder state folder (checkpoint, ledger, tables)")
     sp.add_argument("--max-files-per-trigger", type=int)
+    sp.add_argument("--topic-filter", help="subscription filter with bus wildcards, e.g. 'owntracks/#'")
     sp.add_argument("--processing-time", help="run continuously with this trigger, e.g. '10 seconds'")
     sp.set_defaults(run=cmd_record)
 

@@ -100,3 +100,35 @@ def test_track_documents(spark, sf001):
 def test_empty_window_track(spark, sf001):
     row = R.track_geojson_empty_window(spark, sf001).collect()
     assert len(row) == 1 and '"coordinates":[]' in row[0].doc and '"count":0' in row[0].doc
+
+
+def test_interval_join_equals_cluster_membership(spark, sf001):
+    locs = spark.read.parquet(f"{sf001}/locations.parquet").select("user", "device", "tst", "lat", "lon")
+    marked = ST.points_in_stops(ST.stop_clusters(locs)).select("user", "device", "tst", "in_stop")
+    stops = ST.stops(locs).select("user", "device", "start_tst", "end_tst")
+    joined = ST.in_intervals(locs.select("user", "device", "tst"), stops, bucket_s=3_600)
+    a = {(r.user, r.device, r.tst): r.in_stop for r in marked.collect()}
+    b = {(r.user, r.device, r.tst): r.in_interval for r in joined.collect()}
+    assert a == b and any(a.values())
+
+
+def test_recorder_topic_filter_and_wall_clock(spark, sf001):
+    import os
+    import tempfile
+    from geotrack.sources.store import Store
+    from geotrack.streaming import recorder as RC
+    base = tempfile.mkdtemp(prefix="run-")
+    src = os.path.join(base, "bus")
+    os.makedirs(src)
+    bus = spark.read.parquet(f"{sf001}/bus_messages.parquet").drop("received_at")
+    bus.write.parquet(os.path.join(src, "part"))
+    store = Store(os.path.join(base, "store"))
+    paths = RC.RecorderPaths(os.path.join(base, "state"))
+    from pyspark.sql.types import StructType
+    schema = StructType([f for f in bus.schema.fields])
+    source = spark.readStream.schema(schema).parquet(os.path.join(src, "part"))
+    q = RC.record_stream(source, store, paths, topic_filter="owntracks/+/+")
+    q.awaitTermination()
+    rows = RC.stream_locations(spark, store).select("topic", "received_at").collect()
+    assert rows and all(len(r.topic.split("/")) == 3 and r.topic.startswith("owntracks/") for r in rows)
+    assert len({r.received_at for r in rows}) == 1
