@@ -47,7 +47,9 @@ def track_points(locs: DataFrame, limit: int | None = None) -> DataFrame:
         "user", "device", "count", "first_tst", "last_tst", "points")
 
 
-def _geojson_doc(user: Column, device: Column, points: Column) -> Column:
+def geojson_doc(user: Column, device: Column, points: Column) -> Column:
+    """GeoJSON Feature text of one track (points: array of structs with tst,
+    lon, lat, alt in tst order); keys in sorted order, nulls written."""
     coords = F.transform(points, lambda p: F.when(
         p["alt"].isNull(), F.array(p["lon"], p["lat"])).otherwise(F.array(p["lon"], p["lat"], p["alt"])))
     stamps = F.transform(points, lambda p: p["tst"])
@@ -67,7 +69,7 @@ def tracks_geojson(locs: DataFrame, limit: int | None = None) -> DataFrame:
     [lon, lat, alt]; properties user, device, count, from, to, timestamps."""
     pts = first_points(locs.select("user", "device", "tst", "lat", "lon", "alt"), limit)
     tracks = collect_tracks(pts, ["lon", "lat", "alt"])
-    return tracks.select("user", "device", _geojson_doc(F.col("user"), F.col("device"), F.col("points")).alias("doc"))
+    return tracks.select("user", "device", geojson_doc(F.col("user"), F.col("device"), F.col("points")).alias("doc"))
 
 
 def track_geojson(locs: DataFrame, user: str, device: str, from_tst: int | None = None,
@@ -84,7 +86,7 @@ def track_geojson(locs: DataFrame, user: str, device: str, from_tst: int | None
     arr = pts.agg(F.sort_array(F.collect_list(F.struct("tst", "lon", "lat", "alt"))).alias("points"))
     empty = F.array().cast("array<struct<tst:bigint,lon:double,lat:double,alt:double>>")
     return arr.select(F.lit(user).alias("user"), F.lit(device).alias("device"),
-                      _geojson_doc(F.lit(user), F.lit(device), F.coalesce(F.col("points"), empty)).alias("doc"))
+                      geojson_doc(F.lit(user), F.lit(device), F.coalesce(F.col("points"), empty)).alias("doc"))
 
 
 def _gpx_point(p: Column) -> Column:

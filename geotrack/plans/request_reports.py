@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geotrack.operators import requests as Q
 from geotrack.operators import store as S
-from geotrack.operators.tracks import _geojson_doc
+from geotrack.operators.tracks import geojson_doc
 from geotrack.operators.sequence import rank_within
 from geotrack.sources import tables as T
 
@@ -72,5 +72,5 @@ def tracks_for_requests(spark: SparkSession, root: str) -> DataFrame:
     out = r.join(tracks, "r_request_id", "left")
     return out.select(F.col("r_request_id").alias("request_id"), F.col("r_user").alias("user"),
                       F.col("r_device").alias("device"),
-                      _geojson_doc(F.col("r_user"), F.col("r_device"),
+                      geojson_doc(F.col("r_user"), F.col("r_device"),
                                    F.coalesce(F.col("points"), empty)).alias("doc"))
