@@ -102,6 +102,15 @@ def with_pos(top: DataFrame, order: list[Column], start: int = 1) -> DataFrame:
 
 # ---------------------------------------------------------------- summaries
 
+def side_by_side(*rows: DataFrame) -> DataFrame:
+    """Put one-row results next to each other (each input is a global
+    aggregate, so exactly one row); joined on a constant key."""
+    out = rows[0].withColumn("_one", F.lit(1))
+    for r in rows[1:]:
+        out = out.join(F.broadcast(r.withColumn("_one", F.lit(1))), "_one")
+    return out.drop("_one")
+
+
 def users(locs: DataFrame) -> DataFrame:
     """Every user with the number of their devices and of their locations."""
     per_device = locs.groupBy("user", "device").agg(F.count(F.lit(1)).alias("n"))
@@ -134,7 +143,7 @@ def stats(locs: DataFrame, msgs: DataFrame) -> DataFrame:
         F.count_distinct("user").alias("user_count"),
         F.count(F.lit(1)).alias("device_count"))
     msg_row = msgs.agg(F.count(F.lit(1)).alias("total_messages"))
-    return loc_row.crossJoin(msg_row).select(
+    return side_by_side(loc_row, msg_row).select(
         "total_locations", "total_messages", "oldest_tst", "newest_tst", "user_count", "device_count")
 
 
@@ -150,7 +159,7 @@ def approx_stats(locs: DataFrame, msgs: DataFrame, rsd: float = 0.005) -> DataFr
         F.approx_count_distinct("user", rsd).alias("user_count"),
         F.approx_count_distinct(F.struct("user", "device"), rsd).alias("device_count"))
     msg_row = msgs.agg(F.count(F.lit(1)).alias("total_messages"))
-    return loc_row.crossJoin(msg_row).select(
+    return side_by_side(loc_row, msg_row).select(
         "total_locations", "total_messages", "oldest_tst", "newest_tst", "user_count", "device_count")
 
 
@@ -163,7 +172,7 @@ def stored_bytes(*tables: DataFrame) -> DataFrame:
     for t in tables:
         files = t.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")).distinct()
         part = files.agg(F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("b"))
-        total = part if total is None else total.crossJoin(part.withColumnRenamed("b", "b2")).select(
+        total = part if total is None else side_by_side(total, part.withColumnRenamed("b", "b2")).select(
             (F.col("b") + F.col("b2")).alias("b"))
     return total.select(F.col("b").alias("db_size_bytes"))
 
