@@ -61,7 +61,7 @@ def tracks_for_requests(spark: SparkSession, root: str) -> DataFrame:
     req = Q.track_requests(T.area_requests(spark, root))
     r = req.select([F.col(c).alias(f"r_{c}") for c in req.columns])
     locs = T.locations(spark, root).select("user", "device", "tst", "lon", "lat", "alt")
-    pairs = locs.join(F.broadcast(r), (F.col("user") == F.col("r_user")) & (F.col("device") == F.col("r_device"))
+    pairs = locs.join(Q.checked_broadcast(r), (F.col("user") == F.col("r_user")) & (F.col("device") == F.col("r_device"))
                       & (F.col("r_from_tst").isNull() | (F.col("tst") >= F.col("r_from_tst")))
                       & (F.col("r_to_tst").isNull() | (F.col("tst") <= F.col("r_to_tst"))), "inner")
     ranked = rank_within(pairs, ["r_request_id"], "tst", out="_rank")
