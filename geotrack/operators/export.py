@@ -45,4 +45,4 @@ def rewrite_by_date(locs_with_raw: DataFrame, out_path: str) -> DataFrame:
         .sortWithinPartitions("tst_date", "user", "device", "tst")
         .write.mode("errorifexists").option("compression", "zstd")
         .partitionBy("tst_date").parquet(out_path))
-    return locs_with_raw.sparkSession.read.parquet(out_path)
+    return locs_with_raw.sparkSession.read.schema(out.schema).parquet(out_path)

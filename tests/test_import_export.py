@@ -129,3 +129,22 @@ def test_store_by_date_round_trip(spark, sf001):
     per_date = export_jobs.store_by_date_partitions(spark, sf001)
     total = per_date.agg(F.sum("n")).first()[0]
     assert total == spark.read.parquet(f"{sf001}/locations.parquet").count()
+
+
+def test_every_job_on_empty_tables(spark):
+    import tempfile as tf
+
+    from geotrack.plans import import_jobs, request_reports, store_reports, stream_jobs, track_reports
+    root = tf.mkdtemp(prefix="run-empty-")
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for t in ["locations", "messages", "bus_messages", "rec_lines", "area_requests"]:
+        spark.read.parquet(f"{data}/{t}.parquet").limit(0).coalesce(1).write.parquet(f"{root}/{t}.parquet")
+    assert store_reports.store_stats(spark, root).first().asDict() == {
+        "total_locations": 0, "total_messages": 0, "oldest_tst": None, "newest_tst": None,
+        "user_count": 0, "device_count": 0}
+    assert import_jobs.reimport_log_tree(spark, root).first().lines == 0
+    assert {r.outcome: r.n for r in stream_jobs.record_stream_outcomes(spark, root).collect()} == {
+        "inserted": 0, "duplicate": 0, "message": 0, "skipped": 0}
+    for fn in (track_reports.trips, track_reports.stops, request_reports.history_for_requests,
+               store_reports.near_search, export_jobs.store_by_date_partitions):
+        assert fn(spark, root).count() == 0
