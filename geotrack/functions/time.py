@@ -125,6 +125,18 @@ def dwell_label(s: Column) -> Column:
     )
 
 
+# Unix seconds of 0001-01-01T00:00:00Z and +262142-12-31T23:59:59Z: the
+# instants a track document prints as calendar times.
+PRINTABLE_TST = (-62_135_596_800, 8_210_266_876_799)
+
+
 def utc_date(tst: Column) -> Column:
-    """UTC calendar date of unix seconds (no session time zone involved)."""
-    return F.date_from_unix_date(F.floor(tst / 86400).cast("int"))
+    """UTC calendar date of unix seconds (no session time zone involved);
+    null for values beyond the date range instead of an overflow error."""
+    return F.date_from_unix_date(F.floor(tst / 86400).try_cast("int"))
+
+
+def utc_time_text(tst: Column) -> Column:
+    """'YYYY-MM-DDTHH:MM:SSZ' of unix seconds; null outside ``PRINTABLE_TST``."""
+    ok = tst.between(PRINTABLE_TST[0], PRINTABLE_TST[1])
+    return F.when(ok, F.date_format(F.timestamp_seconds(F.when(ok, tst)), "yyyy-MM-dd'T'HH:mm:ss'Z'"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrack.functions.text import shortest_number_text, xml_escape
+from geotrack.functions.time import utc_time_text
 from geotrack.operators.sequence import DEFAULT_BUCKET_S, rank_within, relative_time
 from geotrack.operators.store import TRACK_DEFAULT_LIMIT, clamp_limit
 
@@ -94,9 +95,8 @@ def _gpx_point(p: Column) -> Column:
     lon = F.format_string("%.7f", p["lon"])
     ele = F.when(p["alt"].isNotNull(), F.concat(F.lit("        <ele>"), shortest_number_text(p["alt"]),
                                                  F.lit("</ele>\n"))).otherwise(F.lit(""))
-    when_ = F.concat(F.lit("        <time>"),
-                     F.date_format(F.timestamp_seconds(p["tst"]), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-                     F.lit("</time>\n"))
+    stamp = utc_time_text(p["tst"])
+    when_ = F.when(stamp.isNotNull(), F.concat(F.lit("        <time>"), stamp, F.lit("</time>\n"))).otherwise(F.lit(""))
     speed = F.when(p["vel"].isNotNull(), F.concat(
         F.lit("        <extensions><speed>"), shortest_number_text(p["vel"]),
         F.lit("</speed></extensions>\n"))).otherwise(F.lit(""))
