@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # RFC 3339 date-time: date, 'T' (or 't' / space), time with seconds, optional
@@ -84,13 +84,30 @@ def local_to_utc_seconds(local_ts: Column, zone) -> Column:
     return F.unix_seconds(F.to_utc_timestamp(local_ts, z))
 
 
+_ZONE_OFFSET = r"^(?:[+-][0-9]{2}(?::?[0-9]{2}(?::?[0-9]{2})?)?|Z|UTC)$"
+_zone_ids: list[str] = []
+
+
+def known_zone(zone: Column) -> Column:
+    """Whether the zone name is one the JVM resolves (region ids, short ids,
+    or a fixed offset); unknown names would fail the whole job."""
+    if not _zone_ids:
+        jvm = SparkSession.getActiveSession().sparkContext._jvm
+        ids = set(jvm.java.time.ZoneId.getAvailableZoneIds())
+        ids |= set(jvm.java.time.ZoneId.SHORT_IDS.keySet())
+        _zone_ids.extend(sorted(ids))
+    return zone.isin(*_zone_ids) | zone.rlike(_ZONE_OFFSET)
+
+
 def preset_bounds(preset: Column, now: Column, zone: Column) -> tuple[Column, Column]:
     """(from, to) unix seconds of a map-client preset at instant ``now``.
 
     'all' has no bounds; 'today' starts at local midnight; '24h', '7d', '30d'
     start that many hours before now. Both ends are local wall clocks cut
-    down to whole minutes and read back in the zone.
+    down to whole minutes and read back in the zone. An unknown zone gives
+    no bounds instead of failing the job.
     """
+    zone = F.when(known_zone(zone), zone)
     local_now = F.from_utc_timestamp(now, zone)
     to_local = F.date_trunc("minute", local_now)
     start = F.lit(None).cast("timestamp")
