@@ -28,6 +28,8 @@ MAX_LIMIT = 100_000
 # Candidate rows per requested row when the service caps radius search.
 NEAR_CANDIDATE_FACTOR = 4
 SORT_ORDERS = ("asc", "desc")
+# Largest offset + limit answered as a top-k; deeper pages are ranked fully.
+_MAX_TOP_K = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -210,7 +212,13 @@ def history(locs: DataFrame, flt: LocationFilter = LocationFilter(), limit: int
     n = clamp_limit(limit, default_limit)
     skip = max(int(offset or 0), 0)
     order_cols = time_order(desc)
-    top = flt.apply(locs).orderBy(*order_cols).limit(skip + n)
+    rows = flt.apply(locs)
+    if skip + n > _MAX_TOP_K:
+        # deep pages: number all rows in order (range-partitioned, no single
+        # partition) and keep the page
+        ranked = assign_ids(rows, order_cols, start=-skip, out="pos")
+        return ranked.where((F.col("pos") >= 1) & (F.col("pos") <= n))
+    top = rows.orderBy(*order_cols).limit(skip + n)
     ranked = with_pos(top, order_cols, start=1 - skip)
     return ranked.where(F.col("pos") >= 1)
 

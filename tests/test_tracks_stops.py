@@ -132,3 +132,16 @@ def test_recorder_topic_filter_and_wall_clock(spark, sf001):
     rows = RC.stream_locations(spark, store).select("topic", "received_at").collect()
     assert rows and all(len(r.topic.split("/")) == 3 and r.topic.startswith("owntracks/") for r in rows)
     assert len({r.received_at for r in rows}) == 1
+
+
+def test_deep_history_page_equals_top_k(spark, sf001):
+    from geotrack.operators import store as S
+    locs = spark.read.parquet(f"{sf001}/locations.parquet")
+    a = S.history(locs, limit=50, offset=6900).select("pos", "id").collect()
+    saved = S._MAX_TOP_K
+    S._MAX_TOP_K = 10
+    try:
+        b = S.history(locs, limit=50, offset=6900).select("pos", "id").collect()
+    finally:
+        S._MAX_TOP_K = saved
+    assert sorted(a) == sorted(b) and len(a) == 50
