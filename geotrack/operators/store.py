@@ -256,9 +256,11 @@ def near(locs: DataFrame, lat: float, lon: float, radius_m: float,
     d = haversine_m(F.lit(lat), F.lit(lon), F.col("lat"), F.col("lon"))
     within = cand.withColumn("_d", d).where(F.col("_d") <= F.lit(float(radius_m)))
     order_cols = [F.col("_d").asc()] + time_order(False)
-    if unlimited:
+    if unlimited or n > _MAX_TOP_K:
         # number every qualifying row without a single-partition window
         ranked = assign_ids(within, order_cols, start=0, out="pos")
+        if not unlimited:
+            ranked = ranked.where(F.col("pos") <= F.lit(n))
     else:
         ranked = with_pos(within.orderBy(*order_cols).limit(n), order_cols)
     return ranked.withColumn("distance_m", round_centi(F.col("_d"))).drop("_d")
