@@ -132,3 +132,27 @@ def test_box_latest_and_device_answers(spark, scale):
     assert got_latest == exp_latest
     got_dev = {tuple(x) for x in R.devices_for_requests(spark, root).toPandas().itertuples(index=False)}
     assert got_dev == exp_dev
+
+
+def test_track_request_documents(spark, sf001):
+    import json
+    req = pd.read_parquet(f"{sf001}/area_requests.parquet")
+    locs = pd.read_parquet(f"{sf001}/locations.parquet", columns=["user", "device", "tst"])
+    expected = {}
+    for r in req.itertuples():
+        ok, f, t = _valid(r)
+        if not ok or r.kind != "track":
+            continue
+        m = locs[(locs.user == r.user) & (locs.device == r.device)]
+        if f is not None:
+            m = m[m.tst >= f]
+        if t is not None:
+            m = m[m.tst <= t]
+        n = min(max(50_000 if pd.isna(r.row_limit) else int(r.row_limit), 1), 100_000)
+        expected[r.request_id] = sorted(m.tst)[:n]
+    got = {r.request_id: json.loads(r.doc) for r in R.tracks_for_requests(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for rid, stamps in expected.items():
+        props = got[rid]["properties"]
+        assert props["timestamps"] == stamps and props["count"] == len(stamps)
+        assert props["from"] == (stamps[0] if stamps else None)
