@@ -58,3 +58,21 @@ def test_time_bounds_prune_date_partitions(spark, sf001):
     plain = history(spark.read.parquet(f"{sf001}/locations.parquet"), flt, limit=100_000)
     assert sorted(r.id for r in df.collect()) == sorted(r.id for r in plain.collect())
     assert table.where(F.col("tst_date").isNull()).count() == 0
+
+
+def test_approximate_stats_within_two_percent(spark):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    exact = store_reports.store_stats(spark, root).first()
+    approx = store_reports.approx_store_stats(spark, root).first()
+    for c in ("total_locations", "total_messages", "oldest_tst", "newest_tst"):
+        assert approx[c] == exact[c]
+    for c in ("user_count", "device_count"):
+        assert abs(approx[c] - exact[c]) <= 0.02 * exact[c] and approx[c] >= 0
+
+
+def test_stored_bytes_equal_file_sizes(spark, sf001):
+    import os
+    got = store_reports.store_size_bytes(spark, sf001).first().db_size_bytes
+    want = sum(os.path.getsize(os.path.join(sf001, f"{t}.parquet")) for t in ("locations", "messages"))
+    assert got == want
