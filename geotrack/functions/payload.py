@@ -2,7 +2,8 @@
 
 A payload is JSON only when the whole text is one JSON value with at most
 white space around it: trailing text, cut-off text, single quotes, NaN,
-empty text and numbers beyond double range are rejected. Repeated object
+empty text, numbers beyond double range and unpaired surrogate escapes
+are rejected. Repeated object
 keys keep the last value (session setting ``spark.sql.variant.allowDuplicateKeys``).
 
 Location objects decode strictly into 14 typed fields: numbers accept
@@ -55,6 +56,19 @@ def _overflows(text: Column) -> Column:
     return F.when(text.rlike(_MAYBE_HUGE_RE), huge).otherwise(F.lit(False))
 
 
+# Escape tokens in JSON text, read left to right: a surrogate pair as one
+# token, any other \\uXXXX, or a backslash with the next character.
+_ESCAPE_RE = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\."
+_LONE_SURROGATE_RE = r"^\\u[dD][89a-fA-F][0-9a-fA-F]{2}$"
+
+
+def _lone_surrogate(text: Column) -> Column:
+    """True when a string escape names half of a UTF-16 surrogate pair alone."""
+    tokens = F.regexp_extract_all(text, F.lit(_ESCAPE_RE), F.lit(0))
+    lone = F.exists(tokens, lambda t: t.rlike(_LONE_SURROGATE_RE))
+    return F.when(text.contains("\\u"), lone).otherwise(F.lit(False))
+
+
 def parse_items(text: Column) -> Column:
     """The text parsed as the items of a JSON array: ``[`` text ``]``.
 
@@ -67,8 +81,9 @@ def parse_items(text: Column) -> Column:
 
 
 def is_json_items(items: Column, text: Column) -> Column:
-    """Validity of ``text`` given ``parse_items(text)``."""
-    return F.coalesce(F.size(items) == 1, F.lit(False)) & ~_overflows(text)
+    """Validity of ``text`` given ``parse_items(text)``: one value, no number
+    beyond double range, no unpaired surrogate escape."""
+    return F.coalesce(F.size(items) == 1, F.lit(False)) & ~_overflows(text) & ~_lone_surrogate(text)
 
 
 def is_json(text: Column) -> Column:

@@ -37,14 +37,35 @@ def _int(s):
     return v
 
 
+def _has_surrogate(v) -> bool:
+    if isinstance(v, str):
+        return any(0xD800 <= ord(c) <= 0xDFFF for c in v)
+    if isinstance(v, list):
+        return any(_has_surrogate(x) for x in v)
+    if isinstance(v, dict):
+        return any(_has_surrogate(k) or _has_surrogate(x) for k, x in v.items())
+    return False
+
+
+def _pairs(items):
+    # keys are checked too; the last of repeated keys wins, as in a dict
+    for k, _ in items:
+        if _has_surrogate(k):
+            raise NotJson(k)
+    return dict(items)
+
+
 def load(text: str):
     """(ok, value): the whole text must be one JSON value."""
     if text is None:
         return False, None
     try:
-        return True, json.loads(text, parse_constant=_const, parse_float=_float, parse_int=_int)
+        v = json.loads(text, parse_constant=_const, parse_float=_float, parse_int=_int, object_pairs_hook=_pairs)
     except (ValueError, NotJson, RecursionError):
         return False, None
+    if _has_surrogate(v):
+        return False, None
+    return True, v
 
 
 FIELDS = [("lat", "lat", "number", True), ("lon", "lon", "number", True), ("tst", "tst", "integer", True),

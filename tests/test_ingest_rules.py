@@ -98,6 +98,11 @@ PAYLOADS = [
     ("{'a':1}", "skipped", None),
     ('{"a":NaN}', "skipped", None),
     ('{"_type":"Location","lat":1,"lon":2,"tst":111}', "message", "Location"),
+    ('{"_type":"lwt","a":"\\ud800"}', "skipped", None),
+    ('{"_type":"lwt","a":"\\udc00x"}', "skipped", None),
+    ('{"_type":"lwt","a":"\\ud83d\\ude00"}', "message", "lwt"),
+    ('{"_type":"lwt","a":"\\\\ud800"}', "message", "lwt"),
+    ('{"_type":"lwt","a":"\\ud83dx\\ude00"}', "skipped", None),
 ]
 
 
