@@ -145,3 +145,34 @@ def test_deep_history_page_equals_top_k(spark, sf001):
     finally:
         S._MAX_TOP_K = saved
     assert sorted(a) == sorted(b) and len(a) == 50
+
+
+def test_gpx_document_text(spark):
+    # made-up two-point track of a user whose name needs XML escaping
+    rows = [("a<b&'c\"", "d>1", 1772323200, 48.1, 11.0, 350.0, 12.5),
+            ("a<b&'c\"", "d>1", 1772323260, 48.12345678, -0.00001, None, None)]
+    df = spark.createDataFrame(rows, "user string, device string, tst bigint, lat double, lon double, "
+                                     "alt double, vel double")
+    doc = tracks_gpx(df).first().doc
+    assert doc == (
+        '<?xml version="1.0" encoding="UTF-8"?>\n'
+        '<gpx version="1.1" creator="geotrack" xmlns="http://www.topografix.com/GPX/1/1">\n'
+        "  <trk>\n    <name>a&lt;b&amp;&apos;c&quot;/d&gt;1</name>\n    <trkseg>\n"
+        '      <trkpt lat="48.1000000" lon="11.0000000">\n'
+        "        <ele>350</ele>\n"
+        "        <time>2026-03-01T00:00:00Z</time>\n"
+        "        <extensions><speed>12.5</speed></extensions>\n"
+        "      </trkpt>\n"
+        '      <trkpt lat="48.1234568" lon="-0.0000100">\n'
+        "        <time>2026-03-01T00:01:00Z</time>\n"
+        "      </trkpt>\n"
+        "    </trkseg>\n  </trk>\n</gpx>\n")
+
+
+def test_number_text(spark):
+    from geotrack.functions.text import shortest_number_text
+    values = [12.0, 12.5, 1e7, 12345678.9, 0.001, 0.00001, -0.0, 1e21, 1.5e-7]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(shortest_number_text(F.col("x")).alias("t")).collect()]
+    assert got == ["12", "12.5", "10000000", "12345678.9", "0.001", "0.00001", "-0", "1000000000000000000000",
+                   "0.00000015"]
