@@ -176,3 +176,17 @@ def test_number_text(spark):
     got = [r.t for r in df.select(shortest_number_text(F.col("x")).alias("t")).collect()]
     assert got == ["12", "12.5", "10000000", "12345678.9", "0.001", "0.00001", "-0", "1000000000000000000000",
                    "0.00000015"]
+
+
+def test_geojson_document_text(spark):
+    import json
+    # made-up two-point track, altitude known for the second point only
+    rows = [("ann", "phone", 100, 48.5, 11.25, None), ("ann", "phone", 160, 48.75, 11.5, 500.0)]
+    df = spark.createDataFrame(rows, "user string, device string, tst bigint, lat double, lon double, alt double")
+    doc = tracks_geojson(df).first().doc
+    assert json.loads(doc) == {
+        "geometry": {"coordinates": [[11.25, 48.5], [11.5, 48.75, 500.0]], "type": "LineString"},
+        "properties": {"count": 2, "device": "phone", "from": 100, "timestamps": [100, 160], "to": 160,
+                       "user": "ann"},
+        "type": "Feature"}
+    assert doc.index('"geometry"') < doc.index('"properties"') < doc.rindex('"type":"Feature"')
