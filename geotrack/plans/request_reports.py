@@ -56,6 +56,16 @@ def devices_for_requests(spark: SparkSession, root: str) -> DataFrame:
     return Q.devices_for_requests(S.devices(T.locations(spark, root)), T.area_requests(spark, root))
 
 
+def export_for_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Export the rows of every valid export request (one folder per request,
+    below the checkpoint folder) and report the exported row count of each."""
+    from geotrack.schema import LOCATION_COLUMNS
+    from geotrack.session import work_dir
+    out = work_dir(spark, "export-requests")
+    return Q.export_for_requests(T.locations(spark, root).select(*LOCATION_COLUMNS),
+                                 T.area_requests(spark, root), out)
+
+
 def tracks_for_requests(spark: SparkSession, root: str) -> DataFrame:
     """One GeoJSON track document per valid track request, empty when no point matches."""
     req = Q.track_requests(T.area_requests(spark, root))

@@ -1,6 +1,7 @@
 """Request checks and per-request answers against plain-Python statements."""
 
 import math
+import tempfile
 
 import pandas as pd
 import pytest
@@ -156,3 +157,53 @@ def test_track_request_documents(spark, sf001):
         props = got[rid]["properties"]
         assert props["timestamps"] == stamps and props["count"] == len(stamps)
         assert props["from"] == (stamps[0] if stamps else None)
+
+
+def test_export_requests(spark, sf001):
+    import os
+    req = pd.read_parquet(f"{sf001}/area_requests.parquet")
+    locs = pd.read_parquet(f"{sf001}/locations.parquet", columns=["user", "device", "tst"])
+    expected = {}
+    for r in req.itertuples():
+        ok, f, t = _valid(r)
+        if not ok or r.kind != "export":
+            continue
+        m = locs
+        if isinstance(r.user, str):
+            m = m[m.user == r.user]
+        if isinstance(r.device, str):
+            m = m[m.device == r.device]
+        if f is not None:
+            m = m[m.tst >= f]
+        if t is not None:
+            m = m[m.tst <= t]
+        expected[r.request_id] = len(m)
+    got = {r.request_id: r.rows for r in R.export_for_requests(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_export_requests_hand_made(spark, sf001):
+    import os
+    from datetime import datetime, timezone
+
+    from geotrack.operators.requests import export_for_requests
+    from geotrack.schema import LOCATION_COLUMNS
+    locs = spark.read.parquet(f"{sf001}/locations.parquet").select(*LOCATION_COLUMNS)
+    first = locs.orderBy("id").first()
+    now = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    cols = ("request_id bigint, kind string, asked_at timestamp, time_zone string, user string, device string, "
+            "from_bound string, to_bound string, preset string, min_lat double, min_lon double, max_lat double, "
+            "max_lon double, lat double, lon double, radius_m double, row_limit bigint, row_offset bigint, "
+            "sort_order string")
+    blank = [None] * 11
+    # made-up requests: one device's export, one with an empty bound (rejected), one matching nothing
+    req = spark.createDataFrame([
+        (1, "export", now, "UTC", first.user, first.device, None, None, *blank),
+        (2, "export", now, "UTC", first.user, None, "", None, *blank),
+        (3, "export", now, "UTC", "nobody", None, None, None, *blank)], cols)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "exports")
+    got = {r.request_id: r.rows for r in export_for_requests(locs, req, out).collect()}
+    want = locs.where((locs.user == first.user) & (locs.device == first.device)).count()
+    assert got == {1: want, 3: 0}
+    back = pd.read_parquet(os.path.join(out, "request_id=1"))
+    assert list(back.tst) == sorted(back.tst)
