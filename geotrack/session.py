@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,7 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the running session (``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting). Jobs that write intermediate or output
+    ``spark.checkpoint.dir`` setting; a folder in the session's warehouse when
+    neither is set). Jobs that write intermediate or output
     tables place them below it, so they live on shared storage, never on a
     machine-local temporary folder.
     """
@@ -38,15 +38,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir
-    if spark.sparkContext.master.startswith("local"):
-        # Local mode runs on one machine, so its own folder is shared storage.
-        local_dir = tempfile.mkdtemp(prefix="geotrack-checkpoint-")
-        spark.sparkContext.setCheckpointDir(local_dir)
-        return spark.sparkContext.getCheckpointDir() or local_dir
-    raise RuntimeError(
-        "no checkpoint folder: set spark.checkpoint.dir (a shared folder) "
-        "or call SparkContext.setCheckpointDir before running write jobs"
-    )
+    # Tables live in the warehouse, so every executor sees that folder too.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/checkpoints")
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
