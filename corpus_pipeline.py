@@ -10,9 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotrack.llm import decontamination, near_duplicates
+from geotrack.llm import decontamination, language_id, near_duplicates, sharding, source_mix
+from geotrack.llm.reports import language_samples, source_weights
 from geotrack.session import work_dir
 
+SHARDS = 16
+
+
+def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without a letter and those that fit two languages equally well."""
+    return language_id.with_known_language(docs, language_samples(docs))
+
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
@@ -24,9 +32,22 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return decontamination.without_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
+def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat or sample the documents of each source to its target weight."""
+    return source_mix.repeated_documents(docs, source_weights)
+
+
+def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Place every document of the mix: its shard and its slot there."""
+    return sharding.assign_shards(docs, SHARDS)
+
+
 STAGES = [
+    ("language_id", with_known_language),
     ("near_duplicates", one_of_each_group),
     ("decontamination", without_benchmarks),
+    ("source_mix", mixed),
+    ("sharding", sharded),
 ]
 
 
