@@ -93,7 +93,7 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
         best = (rows.join(F.broadcast(gaps), "number").where("not extra and size > 0 and size <= gap")
                 .groupBy("number").agg(F.max(F.struct("size", "draw")).alias("best")))
         rows = (rows.join(F.broadcast(best), "number", "left")  # one row per source
-                .withColumn("extra", F.col("extra") | F.coalesce(F.struct("size", "draw") == F.col("best"), F.lit(False))).drop("best"))
+                .withColumn("extra", F.col("extra") | F.coalesce(F.struct("size", "draw") == F.col("best"), F.lit(False))).drop("best").checkpoint())
     return rows.select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
                        (F.col("whole") + F.col("extra").cast("int")).alias("repeats")).withColumn("taken", F.col("size") * F.col("repeats"))
 
