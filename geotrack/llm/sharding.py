@@ -9,6 +9,7 @@ dealt to the shards, largest first.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from geotrack.session import checkpoint_root
 
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 16
+HEAD_BITS = 10
 OVERFULL = 8  # fair ranges that one range may hold, an eighth of a shard
 
 
@@ -49,15 +51,13 @@ def assign_shards(records: DataFrame, shards: int, id_col: str = "doc_id", text_
             splitters.append(row["key"])
         drawn += row["draws"]
 
-    # Number of splitters up to the key, by binary search.
-    placed = keys.withColumn("range", F.lit(0))
-    step = 1 << len(splitters).bit_length()
-    bounds = F.split(F.lit(",".join(map(str, splitters))), ",").cast("array<bigint>")  # one constant in the plan
-    while step > 1:
-        step //= 2
-        last = F.col("range") + (step - 1)
-        placed = placed.withColumn("range", F.when(
-            (last < len(splitters)) & (F.get(bounds, last) <= F.col("key")), F.col("range") + step).otherwise(F.col("range")))
+    # A key's range is the number of splitters up to it. The keys' first bits find the few splitters to compare with.
+    heads = [(head, bisect_left(splitters, head << shift), bisect_left(splitters, (head + 1) << shift))
+             for shift in [64 - HEAD_BITS] for head in range(-1 << (HEAD_BITS - 1), 1 << (HEAD_BITS - 1))]
+    near = records.sparkSession.createDataFrame([(head, low, splitters[low:high]) for head, low, high in heads],
+                                                "head bigint, low int, near array<bigint>")
+    placed = (keys.withColumn("head", F.shiftright("key", 64 - HEAD_BITS)).join(F.broadcast(near), "head")  # 2 ** HEAD_BITS rows
+              .withColumn("range", F.col("low") + F.size(F.filter("near", lambda x: x <= F.col("key")))).drop("head", "low", "near"))
     fair = max(total / ranges, 1)
     parts = (placed.groupBy("range").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
              .select("range", F.when(F.col("bytes") > OVERFULL * fair, F.least(F.ceil(F.col("bytes") / fair), "n"))
