@@ -42,15 +42,16 @@ _SPARK_TYPE = {"number": "double", "integer": "bigint", "string": "string"}
 LOCATION_TAG = "location"
 
 # A JSON number token; JSON strings are matched first so digits inside them
-# are skipped (group 1 is empty for strings).
-_TOKEN_RE = r'"(?:[^"\\]|\\.)*"|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+# are skipped (group 1 is empty for strings). Escapes are removed beforehand, so
+# strings need no repeated group, which would overflow the stack on long ones.
+_TOKEN_RE = r'"[^"]*+"|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 # Cheap pre-test: only texts with a 3-digit exponent or 309 digits can overflow.
 _MAYBE_HUGE_RE = r"[eE]\+?0*[1-9][0-9]{2}|[0-9]{309}"
 
 
 def _overflows(text: Column) -> Column:
     """True when a JSON number in the text lies beyond double range."""
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN_RE), F.lit(1))
+    tokens = F.regexp_extract_all(F.regexp_replace(text, r"(?s)\\.", ""), F.lit(_TOKEN_RE), F.lit(1))
     huge = F.exists(tokens, lambda t: F.coalesce(
         F.abs(t.try_cast("double")) == F.lit(float("inf")), F.lit(False)))
     return F.when(text.rlike(_MAYBE_HUGE_RE), huge).otherwise(F.lit(False))
@@ -70,25 +71,23 @@ def _lone_surrogate(text: Column) -> Column:
 
 
 def parse_items(text: Column) -> Column:
-    """The text parsed as the items of a JSON array: ``[`` text ``]``.
+    """The text parsed as the first item of a JSON array: ``[`` text, its hash ``]``.
 
     The text is exactly one JSON value (white space around allowed) when
-    this parses to exactly one item, and that item is the value; so one
-    parse both checks the whole text and yields the value.
+    this parses to two items of which the second is the hash, and the first is
+    the value; so one parse both checks the whole text and yields the value.
+    The hash shows that the parser, which stops at the end of the array, has
+    read the whole text.
     """
-    arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
     return F.try_variant_get(arr, "$", "array<variant>")
 
 
 def is_json_items(items: Column, text: Column) -> Column:
     """Validity of ``text`` given ``parse_items(text)``: one value, no number
     beyond double range, no unpaired surrogate escape."""
-    return F.coalesce(F.size(items) == 1, F.lit(False)) & ~_overflows(text) & ~_lone_surrogate(text)
-
-
-def is_json(text: Column) -> Column:
-    """Whether the whole text is exactly one JSON value (white space allowed)."""
-    return is_json_items(parse_items(text), text)
+    whole = (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "bigint") == F.xxhash64(text))
+    return F.coalesce(whole, F.lit(False)) & ~_overflows(text) & ~_lone_surrogate(text)
 
 
 def parse(text: Column) -> Column:

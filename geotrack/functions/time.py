@@ -13,13 +13,14 @@ from datetime import datetime
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# RFC 3339 date-time: date, 'T' (or 't' / space), time with seconds, optional
-# fraction, and 'Z' or a +-hh:mm offset (hours up to 23).
+# Whole texts (matched to their very end). RFC 3339 date-time: date, 'T' (or 't' /
+# space), time with seconds up to 60, optional fraction, and 'Z' or a +-hh:mm
+# offset (hours up to 23).
 RFC3339_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"([Zz]|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])$"
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+    r"([Zz]|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])"
 )
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"[+-]?[0-9]+"
 _RFC3339_RE = re.compile(RFC3339_PATTERN)
 _INTEGER_RE = re.compile(INTEGER_PATTERN)
 _I64_MIN, _I64_MAX = -(2 ** 63), 2 ** 63 - 1
@@ -33,23 +34,24 @@ def rfc3339_seconds(s: Column) -> Column:
     """Unix seconds of an RFC 3339 date-time text, null when it is not one.
 
     The fraction never changes the whole second (offsets are whole minutes,
-    seconds are floored), so it is dropped before parsing.
+    seconds are floored), so it is dropped before parsing. The local time is read
+    as UTC and the offset subtracted, as offsets go up to 23:59. A leap second
+    (:60) counts as the second before it.
     """
-    ok = s.rlike(RFC3339_PATTERN)
+    ok = s.rlike(rf"^{RFC3339_PATTERN}\z")
     date = F.substring(s, 1, 10)
-    clock = F.substring(s, 12, 8)
-    zone = F.regexp_extract(s, r"([Zz]|[+-][0-9]{2}:[0-9]{2})$", 1)
-    zone = F.when(F.upper(zone) == "Z", F.lit("+00:00")).otherwise(zone)
-    canon = F.concat(date, F.lit("T"), clock, zone)
-    ts = F.try_to_timestamp(canon, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return F.when(ok, F.unix_seconds(ts))
+    clock = F.regexp_replace(F.substring(s, 12, 8), ":60$", ":59")
+    local = F.unix_seconds(F.try_to_timestamp(F.concat(date, F.lit("T"), clock, F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
+    offset = F.regexp_extract(s, r"([+-][0-9]{2}:[0-9]{2})$", 1)
+    minutes = F.coalesce(F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int"), F.lit(0))
+    return F.when(ok, local - F.when(offset.startswith("-"), -minutes).otherwise(minutes) * 60)
 
 
 def bound_seconds(s: Column) -> tuple[Column, Column]:
     """(seconds, ok) of a query bound: null or '' = no bound (ok);
     a signed 64-bit integer text; else RFC 3339; anything else rejected."""
     empty = s.isNull() | (s == "")
-    as_int = F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
+    as_int = F.when(s.rlike(rf"^{INTEGER_PATTERN}\z"), s.try_cast("bigint"))
     value = F.when(empty, F.lit(None).cast("bigint")).otherwise(F.coalesce(as_int, rfc3339_seconds(s)))
     ok = empty | value.isNotNull()
     return value, ok
@@ -64,12 +66,12 @@ def parse_bound(text: str | int | None) -> int | None:
         return None
     if isinstance(text, int):
         return text
-    if _INTEGER_RE.match(text):
+    if _INTEGER_RE.fullmatch(text):
         v = int(text)
         if _I64_MIN <= v <= _I64_MAX:
             return v
-    if _RFC3339_RE.match(text):
-        norm = text[:10] + "T" + text[11:19] + ("+00:00" if text[-1] in "Zz" else text[-6:])
+    if _RFC3339_RE.fullmatch(text):
+        norm = text[:10] + "T" + text[11:17] + text[17:19].replace("60", "59") + ("+00:00" if text[-1] in "Zz" else text[-6:])
         return int(datetime.fromisoformat(norm).timestamp())
     raise ValueError(f"not a timestamp: {text!r}")
 

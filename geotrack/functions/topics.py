@@ -19,7 +19,7 @@ def topic_user_device(topic: Column) -> tuple[Column, Column]:
     three parts and the first equals the prefix ignoring ASCII case only.
     """
     parts = F.split(topic, "/", -1)
-    canonical = (F.size(parts) >= 3) & F.get(parts, 0).rlike(f"^(?i:{TOPIC_PREFIX})$")
+    canonical = (F.size(parts) >= 3) & F.get(parts, 0).rlike(rf"^(?i:{TOPIC_PREFIX})\z")
     user = F.when(canonical, F.get(parts, 1)).otherwise(F.lit(""))
     device = F.when(canonical, F.get(parts, 2)).otherwise(topic)
     return user, device
@@ -44,12 +44,12 @@ def filter_regex(topic_filter: str) -> str:
         if level == "#":
             if not last:
                 raise ValueError(f"'#' must be the last level: {topic_filter!r}")
-            return "^" + "".join(out) + ("(?:/.*)?" if out else ".*") + "$"
+            return "^(?s)" + "".join(out) + ("(?:/.*)?" if out else ".*") + r"\z"
         if "#" in level or ("+" in level and level != "+"):
             raise ValueError(f"wildcards must fill a whole level: {topic_filter!r}")
         piece = "[^/]*" if level == "+" else re.escape(level)
         out.append(("/" if i else "") + piece)
-    return "^" + "".join(out) + "$"
+    return "^(?s)" + "".join(out) + r"\z"
 
 
 def matches_filter(topic: Column, topic_filter: str) -> Column:

@@ -171,7 +171,7 @@ def log_file_parts(path: Column, root: str) -> tuple[Column, Column, Column]:
     (case-sensitive).
     """
     prefix = re.escape(root.rstrip("/")) + "/"
-    pattern = "^" + prefix + r"([^/]+)/([^/]+)/([^/]+\.rec)$"
+    pattern = "^" + prefix + r"([^/]+)/([^/]+)/([^/]+\.rec)\z"
     selected = path.rlike(pattern)
     user = F.when(selected, F.regexp_extract(path, pattern, 1))
     device = F.when(selected, F.regexp_extract(path, pattern, 2))

@@ -184,16 +184,16 @@ def stored_bytes(*tables: DataFrame) -> DataFrame:
 def latest(locs: DataFrame, user: str | None = None, device: str | None = None) -> DataFrame:
     """The row with the greatest tst of every (user, device), optionally filtered.
 
-    One aggregate (max_by over the row) with map-side partial aggregation:
-    a device with a huge share of the rows still sends one row per task.
+    The newest tst of each device is a small hash aggregate; joining it back on
+    the row's key picks the rows without sorting any. Stored rows are unique on
+    (user, device, tst).
     """
     if user is not None:
         locs = locs.where(F.col("user") == F.lit(user))
     if device is not None:
         locs = locs.where(F.col("device") == F.lit(device))
-    rest = [c for c in locs.columns if c not in ("user", "device")]
-    best = F.max_by(F.struct(*rest), F.col("tst")).alias("_row")
-    out = locs.groupBy("user", "device").agg(best).select("user", "device", "_row.*")
+    newest = locs.groupBy("user", "device").agg(F.max("tst").alias("tst"))
+    out = locs.join(newest, ["user", "device", "tst"])
     cols = [c for c in LOCATION_COLUMNS if c in out.columns] + [c for c in out.columns if c not in LOCATION_COLUMNS]
     return out.select(*cols).orderBy("user", "device")
 

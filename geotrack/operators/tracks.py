@@ -40,12 +40,10 @@ def collect_tracks(points: DataFrame, fields: list[str]) -> DataFrame:
                  F.min("tst").alias("first_tst"), F.max("tst").alias("last_tst")))
 
 
-def track_points(locs: DataFrame, limit: int | None = None) -> DataFrame:
-    """Every device's track (first ``limit`` points): ordered points with
-    lat, lon, alt and vel, count, first and last tst."""
-    pts = first_points(locs.select("user", "device", "tst", "lat", "lon", "alt", "vel"), limit)
-    return collect_tracks(pts, ["lat", "lon", "alt", "vel"]).select(
-        "user", "device", "count", "first_tst", "last_tst", "points")
+def track_points(locs: DataFrame) -> DataFrame:
+    """Every device's whole track: number of points, first and last tst, and the points in tst order."""
+    return collect_tracks(locs, ["lon", "lat", "alt", "vel"]).select(
+        "user", "device", F.col("count").alias("n"), "first_tst", "last_tst", "points")
 
 
 def geojson_doc(user: Column, device: Column, points: Column) -> Column:

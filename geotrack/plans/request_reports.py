@@ -80,7 +80,6 @@ def tracks_for_requests(spark: SparkSession, root: str) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("tst", "lon", "lat", "alt"))).alias("points"))
     empty = F.array().cast("array<struct<tst:bigint,lon:double,lat:double,alt:double>>")
     out = r.join(tracks, "r_request_id", "left")
-    return out.select(F.col("r_request_id").alias("request_id"), F.col("r_user").alias("user"),
-                      F.col("r_device").alias("device"),
+    return out.select(F.col("r_request_id").alias("request_id"),
                       geojson_doc(F.col("r_user"), F.col("r_device"),
                                    F.coalesce(F.col("points"), empty)).alias("doc"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from geotrack.operators import stops as ST
 from geotrack.operators import tracks as TR
-from geotrack.plans.common import anchor_row
 from geotrack.sources import tables as T
 
 
@@ -45,14 +44,8 @@ def tracks_gpx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_geojson_empty_window(spark: SparkSession, root: str) -> DataFrame:
-    """GeoJSON track of the first stored row's device for the day after its
-    newest fix: no point falls in that window, so the feature is empty."""
-    locs = _locs(spark, root)
-    a = anchor_row(locs)
-    if a is None:
-        return TR.track_geojson(locs, "", "", 0, 0)
-    newest = locs.where((F.col("user") == a.user) & (F.col("device") == a.device)).agg(F.max("tst")).first()[0]
-    return TR.track_geojson(locs, a.user, a.device, newest + 1, newest + 86_400)
+    """GeoJSON track of the fleet van on 2025-01-01, before any recorded fix: an empty feature."""
+    return TR.track_geojson(_locs(spark, root), "fleetops", "van07", 1_735_689_600, 1_735_775_999)
 
 
 def path_segments(spark: SparkSession, root: str) -> DataFrame:

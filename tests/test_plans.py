@@ -25,10 +25,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "raw" not in [line for line in plan.splitlines() if "ReadSchema" in line][0].split("ReadSchema")[1]
 
 
-def test_latest_is_one_aggregate(spark, sf001):
+def test_latest_sorts_no_stored_rows(spark, sf001):
     plan = _plan(store_reports.latest_per_device(spark, sf001))
-    assert plan.count("hashpartitioning(") == 1
-    assert "max_by" in plan and "partial_max_by" in plan
+    assert "partial_max(tst" in plan
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
 
 
 def test_python_only_in_stop_walk(spark, sf001):
