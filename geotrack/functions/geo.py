@@ -35,14 +35,6 @@ def haversine_m(lat1, lon1, lat2, lon2) -> Column:
     return F.lit(2.0 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
 
 
-def haversine_m_py(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-    """The same distance in plain Python, for literal points."""
-    dlat = (lat2 - lat1) * _TO_RAD
-    dlon = (lon2 - lon1) * _TO_RAD
-    a = math.sin(dlat / 2.0) ** 2 + math.cos(lat1 * _TO_RAD) * math.cos(lat2 * _TO_RAD) * math.sin(dlon / 2.0) ** 2
-    return 2.0 * EARTH_RADIUS_M * math.asin(math.sqrt(a))
-
-
 def box_around(lat: float, lon: float, radius_m: float) -> tuple[float, float, float, float]:
     """(min_lat, max_lat, min_lon, max_lon) of the search box around a literal point.
 

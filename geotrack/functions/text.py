@@ -38,6 +38,28 @@ def xml_escape(s: Column) -> Column:
     return out
 
 
+def seven_decimals(x: Column) -> Column:
+    """A coordinate with exactly seven decimals, rounded from its exact value (ties to even).
+
+    The product with 10**7 is rounded itself; only where it lands on a half can
+    that change the last digit. There the product's error, which is exact when the
+    factor is split into two halves, tells the side.
+    """
+    size, scale = F.abs(x), F.lit(1e7)
+    product = size * scale
+    wide = size * F.lit(134217729.0)  # 2**27 + 1
+    high = wide - (wide - size)
+    error = (high * scale - product) + (size - high) * scale
+    whole = F.floor(product)
+    rest = product - whole
+    up = (rest > 0.5) | ((rest == 0.5) & ((error > 0) | ((error == 0) & (whole % 2 == 1))))
+    units = whole + up.cast("bigint")
+    text = F.concat(F.when(x.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit("")),
+                    F.floor(units / 10_000_000).cast("string"), F.lit("."),
+                    F.lpad((units % 10_000_000).cast("string"), 7, "0"))
+    return F.when(size < 1e8, text).otherwise(F.format_string("%.7f", x))
+
+
 def shortest_number_text(x: Column) -> Column:
     """Shortest round-trip text of a double in plain positional notation.
 

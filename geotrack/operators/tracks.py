@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotrack.functions.text import shortest_number_text, xml_escape
+from geotrack.functions.text import seven_decimals, shortest_number_text, xml_escape
 from geotrack.functions.time import utc_time_text
 from geotrack.operators.sequence import DEFAULT_BUCKET_S, rank_within, relative_time
 from geotrack.operators.store import TRACK_DEFAULT_LIMIT, clamp_limit
@@ -89,8 +89,7 @@ def track_geojson(locs: DataFrame, user: str, device: str, from_tst: int | None
 
 
 def _gpx_point(p: Column) -> Column:
-    lat = F.format_string("%.7f", p["lat"])
-    lon = F.format_string("%.7f", p["lon"])
+    lat, lon = seven_decimals(p["lat"]), seven_decimals(p["lon"])
     ele = F.when(p["alt"].isNotNull(), F.concat(F.lit("        <ele>"), shortest_number_text(p["alt"]),
                                                  F.lit("</ele>\n"))).otherwise(F.lit(""))
     stamp = utc_time_text(p["tst"])
@@ -102,16 +101,20 @@ def _gpx_point(p: Column) -> Column:
                     ele, when_, speed, F.lit("      </trkpt>\n"))
 
 
+def gpx_doc(user: Column, device: Column, points: Column) -> Column:
+    """GPX 1.1 document of one track (points: array of structs in tst order): a
+    single trk/trkseg named 'user/device' (XML-escaped), points with 7-decimal
+    lat/lon, ele when alt is known, UTC time, and the speed when vel is known."""
+    body = F.array_join(F.transform(points, _gpx_point), "")
+    name = xml_escape(F.concat(user, F.lit("/"), device))
+    return F.concat(F.lit(GPX_HEADER), name, F.lit(GPX_TRACK_OPEN), body, F.lit(GPX_FOOTER))
+
+
 def tracks_gpx(locs: DataFrame, limit: int | None = None) -> DataFrame:
-    """One GPX 1.1 document per device: a single trk/trkseg named
-    'user/device' (XML-escaped), points with 7-decimal lat/lon, ele when alt
-    is known, UTC time, and the stored speed when vel is known."""
+    """One GPX document per device over its first ``limit`` points."""
     pts = first_points(locs.select("user", "device", "tst", "lat", "lon", "alt", "vel"), limit)
     tracks = collect_tracks(pts, ["lat", "lon", "alt", "vel"])
-    body = F.array_join(F.transform(F.col("points"), _gpx_point), "")
-    name = xml_escape(F.concat(F.col("user"), F.lit("/"), F.col("device")))
-    doc = F.concat(F.lit(GPX_HEADER), name, F.lit(GPX_TRACK_OPEN), body, F.lit(GPX_FOOTER))
-    return tracks.select("user", "device", doc.alias("doc"))
+    return tracks.select("user", "device", gpx_doc(F.col("user"), F.col("device"), F.col("points")).alias("doc"))
 
 
 def path_segments(locs: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from geotrack.operators import requests as Q
 from geotrack.operators import store as S
-from geotrack.operators.tracks import geojson_doc
+from geotrack.operators.tracks import geojson_doc, gpx_doc
 from geotrack.operators.sequence import rank_within
+from geotrack.operators.view_stops import view_stops
 from geotrack.sources import tables as T
 
 
@@ -66,20 +67,36 @@ def export_for_requests(spark: SparkSession, root: str) -> DataFrame:
                                  T.area_requests(spark, root), out)
 
 
-def tracks_for_requests(spark: SparkSession, root: str) -> DataFrame:
-    """One GeoJSON track document per valid track request, empty when no point matches."""
+def _requested_tracks(spark: SparkSession, root: str, doc) -> DataFrame:
+    """``doc(user, device, points)`` of every valid track request, also where no point matches."""
     req = Q.track_requests(T.area_requests(spark, root))
     r = req.select([F.col(c).alias(f"r_{c}") for c in req.columns])
-    locs = T.locations(spark, root).select("user", "device", "tst", "lon", "lat", "alt")
+    locs = T.locations(spark, root).select("user", "device", "tst", "lon", "lat", "alt", "vel")
     pairs = locs.join(Q.checked_broadcast(r), (F.col("user") == F.col("r_user")) & (F.col("device") == F.col("r_device"))
                       & (F.col("r_from_tst").isNull() | (F.col("tst") >= F.col("r_from_tst")))
                       & (F.col("r_to_tst").isNull() | (F.col("tst") <= F.col("r_to_tst"))), "inner")
     ranked = rank_within(pairs, ["r_request_id"], "tst", out="_rank")
     kept = ranked.where(F.col("_rank") <= F.col("r_lim"))
     tracks = kept.groupBy("r_request_id").agg(
-        F.sort_array(F.collect_list(F.struct("tst", "lon", "lat", "alt"))).alias("points"))
-    empty = F.array().cast("array<struct<tst:bigint,lon:double,lat:double,alt:double>>")
+        F.sort_array(F.collect_list(F.struct("tst", "lon", "lat", "alt", "vel"))).alias("points"))
+    empty = F.array().cast("array<struct<tst:bigint,lon:double,lat:double,alt:double,vel:double>>")
     out = r.join(tracks, "r_request_id", "left")
     return out.select(F.col("r_request_id").alias("request_id"),
-                      geojson_doc(F.col("r_user"), F.col("r_device"),
-                                   F.coalesce(F.col("points"), empty)).alias("doc"))
+                      doc(F.col("r_user"), F.col("r_device"), F.coalesce(F.col("points"), empty)).alias("doc"))
+
+
+def tracks_for_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One GeoJSON track document per valid track request, empty when no point matches."""
+    return _requested_tracks(spark, root, geojson_doc)
+
+
+def tracks_gpx_for_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One GPX track document per valid track request, an empty track when no point matches."""
+    return _requested_tracks(spark, root, gpx_doc)
+
+
+def stops_for_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Stops and trips in the rows that each valid history request returns, all its devices walked together."""
+    rows = history_for_requests(spark, root).select("request_id", "id")
+    points = T.locations(spark, root).select("id", "user", "device", "tst", "lat", "lon")
+    return view_stops(rows.join(points, "id").drop("id"))

@@ -1,15 +1,18 @@
 """Exact text rules, whole tracks and a store shared by recorder and backfill, against literal values."""
 
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
+from geotrack.functions.text import seven_decimals
 from geotrack.functions.time import bound_seconds, parse_bound
 from geotrack.functions.topics import matches_filter, topic_user_device
 from geotrack.operators import ingest as I
 from geotrack.operators.importer import import_lines
-from geotrack.operators.tracks import track_points
+from geotrack.operators.tracks import gpx_doc, track_points
+from geotrack.operators.view_stops import view_stops
 from geotrack.plans import request_reports, track_reports
 from geotrack.sources.store import Store
 from geotrack.streaming import recorder as RC
@@ -81,3 +84,32 @@ def test_recorder_and_backfill_share_a_store(spark):
     assert len(ids) == len(set(ids)) == 10
     assert RC.latest_table(spark, paths).count() == 10
     assert {(r["batch"], r["n"]) for r in RC.outcomes_per_batch(spark, paths).where("outcome = 'skipped'").collect()} == {(0, 1), (1, 1)}
+
+
+def test_seven_decimals(spark):
+    rng = random.Random(4)
+    values = [-1.64336865, 0.00390625, 0.01171875, -0.0, 0.0, 180.0, -1e-9, 99.99999995, 1e9] + [round(rng.uniform(-180, 180), 8) for _ in range(5000)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double").select("x", seven_decimals(F.col("x")).alias("text")).collect()
+    assert [r["text"] for r in rows] == ["%.7f" % r["x"] for r in rows]
+    assert rows[0]["text"] == "-1.6433686"
+
+
+def test_stops_and_trips_of_a_view(spark, sf001):
+    # Two devices at one place for ten minutes, then one drives off; a lone row in between belongs to no trip.
+    still = [(1, "u", d, t, 10.0, 20.0) for d, t in (("a", 0), ("b", 300), ("a", 600), ("b", 600))]
+    drive = [(1, "u", "a", 1000 + 60 * i, 11.0 + i, 20.0) for i in range(3)]
+    rows = spark.createDataFrame(drive + still + [(2, "u", "a", 5, 1.0, 1.0)], "request_id bigint, user string, device string, tst bigint, lat double, lon double")
+    assert [tuple(r) for r in view_stops(rows).orderBy("kind").collect()] == [
+        (1, "stop", 1, 0, 600, 4, 10.0, 20.0, None), (1, "trip", 1, 1000, 1120, 3, None, None, [[20.0, 11.0], [20.0, 12.0], [20.0, 13.0]])]
+    answers = request_reports.stops_for_requests(spark, sf001).collect()
+    assert answers and all(r["count"] >= 2 for r in answers)
+
+
+def test_gpx_for_requests(spark, sf001):
+    docs = {r["request_id"]: r["doc"] for r in request_reports.tracks_gpx_for_requests(spark, sf001).collect()}
+    plain = {r["request_id"]: r["doc"] for r in request_reports.tracks_for_requests(spark, sf001).collect()}
+    assert docs.keys() == plain.keys()
+    assert all(docs[i].count("<trkpt") == int(plain[i].split('"count":')[1].split(",")[0]) for i in docs)
+    none = F.expr("cast(array() as array<struct<tst:bigint,lon:double,lat:double,alt:double,vel:double>>)")
+    empty = spark.range(1).select(gpx_doc(F.lit("u"), F.lit("d"), none)).first()[0]
+    assert "<name>u/d</name>\n    <trkseg>\n    </trkseg>\n" in empty
