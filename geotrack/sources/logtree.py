@@ -37,9 +37,13 @@ def read_log_lines(spark: SparkSession, root: str, user: str | None = None,
     """(path, line_no, line) of every line of the log-tree files.
 
     Line numbers come from each line's split offset and position inside the
-    split, numbered per file.
+    split, numbered per file. Spark's file readers skip names that start with
+    '_' or '.', so such log files raise an error instead of being left out unseen.
     """
     ensure_conf(spark)
+    skipped = _glob_files(spark, tree_glob(root, user, device).removesuffix("*.rec") + "[_.]?*.rec")
+    if skipped:
+        raise ValueError(f"rename these log files, Spark cannot read names starting with '_' or '.': {skipped[:20]}")
     raw = (spark.read.option("lineSep", "\n").text(tree_glob(root, user, device))
            .select(F.col("_metadata.file_path").alias("_uri"),
                    F.col("_metadata.file_block_start").alias("_block"),
@@ -52,6 +56,13 @@ def read_log_lines(spark: SparkSession, root: str, user: str | None = None,
     return raw.select(path.alias("path"), F.row_number().over(w).cast("bigint").alias("line_no"), "line")
 
 
+def _glob_files(spark: SparkSession, glob: str) -> list[str]:
+    """Paths of the files that match a glob, from the file system's listing."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(glob)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().toUri().getPath() for st in fs.globStatus(pattern) or [] if st.isFile()]
+
+
 def list_log_files(spark: SparkSession, root: str, user: str | None = None,
                    device: str | None = None) -> DataFrame:
     """Paths of the log-tree files, empty files included.
@@ -59,9 +70,4 @@ def list_log_files(spark: SparkSession, root: str, user: str | None = None,
     File scans skip zero-length files, so the files are listed from the file
     system metadata (the same listing Spark's file index makes), not read.
     """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(tree_glob(root, user, device))
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(pattern) or []
-    paths = [st.getPath().toUri().getPath() for st in statuses if st.isFile()]
-    return spark.createDataFrame([(p,) for p in paths], "path string")
+    return spark.createDataFrame([(p,) for p in _glob_files(spark, tree_glob(root, user, device))], "path string")

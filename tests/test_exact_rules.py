@@ -4,6 +4,7 @@ import os
 import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from geotrack.functions.text import seven_decimals
@@ -14,6 +15,7 @@ from geotrack.operators.importer import import_lines
 from geotrack.operators.tracks import gpx_doc, track_points
 from geotrack.operators.view_stops import view_stops
 from geotrack.plans import request_reports, track_reports
+from geotrack.sources.logtree import list_log_files, read_log_lines
 from geotrack.sources.store import Store
 from geotrack.streaming import recorder as RC
 
@@ -113,3 +115,17 @@ def test_gpx_for_requests(spark, sf001):
     none = F.expr("cast(array() as array<struct<tst:bigint,lon:double,lat:double,alt:double,vel:double>>)")
     empty = spark.range(1).select(gpx_doc(F.lit("u"), F.lit("d"), none)).first()[0]
     assert "<name>u/d</name>\n    <trkseg>\n    </trkseg>\n" in empty
+
+
+def test_log_files_that_spark_hides_are_named(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{root}/u/d")
+    for name, text in (("a.rec", "x\n"), (".rec", "no log file\n")):
+        with open(f"{root}/u/d/{name}", "w") as f:
+            f.write(text)
+    assert [r["line"] for r in read_log_lines(spark, root).collect()] == ["x"]
+    with open(f"{root}/u/d/_x.rec", "w") as f:
+        f.write("y\n")
+    with pytest.raises(ValueError, match="_x.rec"):
+        read_log_lines(spark, root)
+    assert list_log_files(spark, root).count() >= 2
