@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from geotrack.functions.text import is_valid_utf8, payload_text
 from geotrack.functions.topics import matches_filter, topic_user_device
+from geotrack.operators import audit
 from geotrack.operators import ingest as I
 from geotrack.schema import DECODED_FIELDS
 from geotrack.sources import tables as T
@@ -110,6 +111,11 @@ def stream_quarantine_batch(spark: SparkSession, root: str) -> DataFrame:
     return c.select("seq", "topic", "received_at", F.col("text").alias("payload"), "reason")
 
 
+def store_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored locations whose columns disagree with the message body kept with them."""
+    return audit.unsound_locations(T.locations(spark, root, with_raw=True))
+
+
 def split_rec_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every log line's outcome ('blank', 'malformed', 'bad_time', or its route),
     arrival time and trimmed payload."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrack.operators import places, simplify
 from geotrack.operators import stops as ST
 from geotrack.operators import tracks as TR
 from geotrack.sources import tables as T
@@ -84,3 +85,18 @@ def point_in_stop(spark: SparkSession, root: str) -> DataFrame:
 def trips(spark: SparkSession, root: str) -> DataFrame:
     """Trips: maximal runs of at least two consecutive points outside stops."""
     return ST.trips(_locs(spark, root))
+
+
+def frequent_places(spark: SparkSession, root: str) -> DataFrame:
+    """Places that each device returns to: its stops joined by links of at most 100 m, with total time spent."""
+    return places.frequent_places(ST.stops(_locs(spark, root)))
+
+
+def shared_stops(spark: SparkSession, root: str) -> DataFrame:
+    """Stops of two devices at the same place at the same time."""
+    return places.shared_stops(ST.stops(_locs(spark, root)))
+
+
+def simplified_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The points that draw every device's whole track to within 100 m."""
+    return simplify.simplified_tracks(_locs(spark, root))
