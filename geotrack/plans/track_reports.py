@@ -92,6 +92,11 @@ def frequent_places(spark: SparkSession, root: str) -> DataFrame:
     return places.frequent_places(ST.stops(_locs(spark, root)))
 
 
+def travel_logbook(spark: SparkSession, root: str) -> DataFrame:
+    """Journeys of every device from one place to another, with departure, arrival and distance travelled."""
+    return places.travel_logbook(ST.stop_clusters(_locs(spark, root)))
+
+
 def shared_stops(spark: SparkSession, root: str) -> DataFrame:
     """Stops of two devices at the same place at the same time."""
     return places.shared_stops(ST.stops(_locs(spark, root)))

@@ -8,8 +8,9 @@ import pandas as pd
 import pytest
 
 from geotrack.operators.audit import unsound_locations
-from geotrack.operators.places import frequent_places, shared_stops
+from geotrack.operators.places import frequent_places, shared_stops, travel_logbook
 from geotrack.operators.simplify import simplified_tracks
+from geotrack.operators.stops import stop_clusters
 from geotrack.plans import ingest_reports, track_reports
 from geotrack.schema import DECODED_FIELDS
 from tests import bruteforce as B
@@ -76,6 +77,58 @@ def test_places_and_meetings_of_stored_tracks(spark, scale):
     assert {tuple(r) for r in track_reports.shared_stops(spark, root).collect()} == _meetings(stops)
 
 
+def _journeys(points):
+    """{(user, device, number): (from, to, departure, arrival, distance)}, walked point by point."""
+    found = {}
+    for (user, device), own in points.groupby(["user", "device"]):
+        own = own.sort_values("tst").to_dict("records")
+        stops, start = [], 0
+        for i in range(1, len(own) + 1):
+            if i == len(own) or B.haversine(own[start]["lat"], own[start]["lon"], own[i]["lat"], own[i]["lon"]) > 100:
+                if i - start >= 2 and own[i - 1]["tst"] - own[start]["tst"] >= 600:
+                    stops.append((start, i - 1))
+                start = i
+        at = [tuple(sum(p[c] for p in own[a:b + 1]) / (b - a + 1) for c in ("lat", "lon")) for a, b in stops]
+        place = [0] * len(stops)
+        for first in range(len(stops)):
+            if not place[first]:
+                reached, number = [first], max(place) + 1
+                while reached:
+                    i = reached.pop()
+                    place[i] = number
+                    reached += [j for j in range(len(stops)) if not place[j] and B.haversine(*at[i], *at[j]) <= 100]
+        moves = [i for i in range(1, len(stops)) if place[i] != place[i - 1]]
+        for number, i in enumerate(moves, 1):
+            leg = own[stops[i - 1][1]:stops[i][0] + 1]
+            length = sum(B.haversine(a["lat"], a["lon"], b["lat"], b["lon"]) for a, b in zip(leg, leg[1:]))
+            found[user, device, number] = (place[i - 1], place[i], leg[0]["tst"], leg[-1]["tst"], pytest.approx(length, abs=1e-6))
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_logbook_of_stored_tracks(spark, scale):
+    root = data_root(scale)
+    points = spark.read.parquet(f"{root}/locations.parquet").select("user", "device", "tst", "lat", "lon").toPandas()
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in track_reports.travel_logbook(spark, root).collect()}
+    assert got == _journeys(points) and len(got) > 10
+
+
+def test_logbook_of_made_up_tracks(spark):
+    # Made-up tracks: two towns 0.01 degrees apart, with stops that touch each other, return, or have no travel between them.
+    rng, rows = random.Random(4), []
+    for device in range(6):
+        tst = 0
+        for _ in range(60):
+            lat = rng.choice([10.0, 10.0005, 10.01, 10.02])
+            for _ in range(rng.choice([1, 2, 3])):
+                tst += rng.choice([30, 700])
+                rows.append(("u", f"d{device}", tst, lat, 20.0 + rng.choice([0, 0.0001])))
+    df = spark.createDataFrame(rows, "user string, device string, tst bigint, lat double, lon double")
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in travel_logbook(stop_clusters(df)).collect()}
+    assert got == _journeys(df.toPandas()) and len(got) > 10
+    assert travel_logbook(stop_clusters(df.limit(0))).count() == 0
+
+
 def _thinned(points, tolerance=100.0):
     def cut(a, b):
         scale = 111_111 * max(math.cos(math.radians(points[a][1])), 1e-6)
