@@ -1,7 +1,7 @@
 """Physical plans: filters reach the Parquet scan, few shuffles, no Python in
 relational reports."""
 
-from geotrack.plans import ingest_reports, store_reports, track_reports
+from geotrack.plans import ingest_reports, request_reports, store_reports, track_reports
 
 
 def _plan(df) -> str:
@@ -76,3 +76,9 @@ def test_stored_bytes_equal_file_sizes(spark, sf001):
     got = store_reports.store_size_bytes(spark, sf001).first().db_size_bytes
     want = sum(os.path.getsize(os.path.join(sf001, f"{t}.parquet")) for t in ("locations", "messages"))
     assert got == want
+
+
+def test_requests_meet_rows_through_equalities(spark, sf001):
+    for report in (request_reports.history_for_requests, request_reports.bbox_for_requests, request_reports.near_for_requests):
+        plan = _plan(report(spark, sf001))
+        assert "HashJoin" in plan and "NestedLoop" not in plan and "Cartesian" not in plan

@@ -1,24 +1,24 @@
 """Request checks and per-request answers against plain-Python statements."""
 
 import math
+import re
 import tempfile
 
 import pandas as pd
 import pytest
 
-from geotrack.functions.time import parse_bound
 from geotrack.plans import request_reports as R
-from tests.bruteforce import haversine
+from tests.bruteforce import haversine, rfc3339
 from tests.oracle import data_root
 
 
 def _bound(b):
     if b is None or (isinstance(b, float) and math.isnan(b)):
         return None, True
-    try:
-        return parse_bound(b), True
-    except ValueError:
-        return None, False
+    if b == "":
+        return None, True
+    seconds = int(b) if re.fullmatch(r"[+-]?[0-9]+", b) else rfc3339(b)
+    return seconds, seconds is not None
 
 
 def isnull(v):
