@@ -159,3 +159,13 @@ def utc_time_text(tst: Column) -> Column:
     """'YYYY-MM-DDTHH:MM:SSZ' of unix seconds; null outside ``PRINTABLE_TST``."""
     ok = tst.between(PRINTABLE_TST[0], PRINTABLE_TST[1])
     return F.when(ok, F.date_format(F.timestamp_seconds(F.when(ok, tst)), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+
+
+# Fix times outside the years 1970 to 2200 share one day number before and one after.
+FIRST_DAY, LAST_DAY = -1, 84_006
+
+
+def day_number(tst: Column) -> Column:
+    """UTC days since 1970 of unix seconds, from ``FIRST_DAY`` to ``LAST_DAY`` (null stays null)."""
+    day = F.greatest(F.least(F.floor(tst / 86400), F.lit(LAST_DAY)), F.lit(FIRST_DAY))
+    return F.when(tst.isNotNull(), day).cast("bigint")

@@ -48,6 +48,19 @@ def distinct_messages(bus: DataFrame) -> DataFrame:
     )
 
 
+def once_per_message(rows: DataFrame) -> DataFrame:
+    """Drop copies of messages from ``rows``, which hold ``seq`` and whatever was derived from the message.
+
+    Only the derived columns are shuffled, and nothing is sorted. Doubles stay out of
+    the grouping key, as grouping would turn -0.0 into 0.0.
+    """
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    if not doubles:
+        return rows.distinct()
+    keys = [c for c in rows.columns if c not in doubles]
+    return rows.groupBy(*keys).agg(*[F.first(c).alias(c) for c in doubles]).select(*rows.columns)
+
+
 def with_text(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``text`` (payload as valid UTF-8) and ``valid_utf8``."""
     p = F.col(payload_col)
@@ -92,10 +105,9 @@ def classify(df: DataFrame, text_col: str = "text") -> DataFrame:
     return out.drop("_json_ok", "_v", "_tag", "_accepted")
 
 
-def classify_stream_messages(bus: DataFrame, distinct: bool = True) -> DataFrame:
-    """Stream rows -> one classified row per message (seq), with user and device."""
-    msgs = distinct_messages(bus) if distinct else bus
-    return classify(with_topic_parts(with_text(msgs)))
+def classify_stream_messages(bus: DataFrame) -> DataFrame:
+    """Stream rows -> classified rows with user and device; copies of a message stay."""
+    return classify(with_topic_parts(with_text(bus)))
 
 
 def rows_with_route(classified: DataFrame, route: str) -> DataFrame:
@@ -119,13 +131,12 @@ def first_arrivals(locs: DataFrame, order_col: str = "seq", extra: list[str] | N
     """One row per (user, device, tst): the arrival with the smallest ``order_col``.
 
     Adds ``n_arrivals``. An aggregate (min_by + count) rather than a window, so
-    a key that arrived very many times combines map-side.
+    a key that arrived very many times combines map-side. With numbers alone
+    in ``extra`` no row is sorted.
     """
-    keep = [order_col] + (extra or [])
-    first = F.min_by(F.struct(*[F.col(c) for c in keep]), F.col(order_col))
-    return (locs.groupBy("user", "device", "tst")
-            .agg(first.alias("_first"), F.count(F.lit(1)).alias("n_arrivals"))
-            .select("user", "device", "tst", "_first.*", "n_arrivals"))
+    return locs.groupBy("user", "device", "tst").agg(
+        F.min(order_col).alias(order_col), *[F.min_by(c, order_col).alias(c) for c in extra or []],
+        F.count(F.lit(1)).alias("n_arrivals"))
 
 
 # ---------------------------------------------------------------- log lines

@@ -71,23 +71,24 @@ from (select distinct topic from bus_messages)
 
 
 def _classified(spark: SparkSession, root: str) -> DataFrame:
-    return I.classify_stream_messages(T.bus_messages(spark, root))
+    return I.classify_stream_messages(I.spread(T.bus_messages(spark, root)))
 
 
 def route_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Route of every message: 'location', 'message' (with its type tag) or 'skipped'."""
-    return _classified(spark, root).select("seq", "route", "type")
+    return I.once_per_message(_classified(spark, root).select("seq", "route", "type"))
 
 
 def decode_locations_strict(spark: SparkSession, root: str) -> DataFrame:
     """The typed fields of every location message that decodes strictly."""
-    return I.decoded_locations(_classified(spark, root)).select("seq", *DECODED_FIELDS)
+    return I.once_per_message(I.decoded_locations(_classified(spark, root)).select("seq", *DECODED_FIELDS))
 
 
 def dedup_first_arrival(spark: SparkSession, root: str) -> DataFrame:
     """One decoded stream location per (user, device, tst): the smallest seq,
     with the number of distinct arrivals of that key."""
-    locs = I.decoded_locations(_classified(spark, root))
+    locs = I.once_per_message(I.decoded_locations(_classified(spark, root)).select(
+        "user", "device", "tst", "seq", "received_at", "lat", "lon"))
     return I.first_arrivals(locs, "seq", ["received_at", "lat", "lon"]).select(
         "user", "device", "tst", "seq", "received_at", "lat", "lon", "n_arrivals")
 
@@ -105,12 +106,6 @@ def stream_duplicates_of_store(spark: SparkSession, root: str) -> DataFrame:
                          same.alias("same_position"))
 
 
-def stream_quarantine_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Every skipped stream message with its reason ('not_json' or 'bad_location')."""
-    c = I.rows_with_route(_classified(spark, root), I.ROUTE_SKIPPED)
-    return c.select("seq", "topic", "received_at", F.col("text").alias("payload"), "reason")
-
-
 def store_audit(spark: SparkSession, root: str) -> DataFrame:
     """Stored locations whose columns disagree with the message body kept with them."""
     return audit.unsound_locations(T.locations(spark, root, with_raw=True))

@@ -49,10 +49,6 @@ LOCATION_SCHEMA = StructType([
     StructField("raw", StringType(), False),
 ])
 
-STORED_LOCATION_SCHEMA = StructType(
-    LOCATION_SCHEMA.fields + [StructField("tst_date", DateType(), True)]
-)
-
 MESSAGE_SCHEMA = StructType([
     StructField("id", LongType(), False),
     StructField("topic", StringType(), False),
@@ -69,17 +65,3 @@ BUS_MESSAGE_SCHEMA = StructType([
     StructField("payload", BinaryType(), False),
     StructField("received_at", LongType(), False),
 ])
-
-LOG_LINE_SCHEMA = StructType([
-    StructField("path", StringType(), False),
-    StructField("line_no", LongType(), False),
-    StructField("line", StringType(), False),
-])
-
-IMPORT_COUNTS_SCHEMA = StructType([
-    StructField(name, LongType(), False)
-    for name in ["files", "lines", "locations_inserted",
-                 "locations_duplicate", "messages_inserted", "skipped"]
-])
-
-BOOLEAN = BooleanType()

@@ -1,7 +1,11 @@
 """Physical plans: filters reach the Parquet scan, few shuffles, no Python in
 relational reports."""
 
+from pyspark.sql import functions as F
+
 from geotrack.plans import ingest_reports, request_reports, store_reports, track_reports
+from geotrack.schema import LOCATION_SCHEMA
+from geotrack.sources.store import Store, day_runs
 
 
 def _plan(df) -> str:
@@ -82,3 +86,23 @@ def test_requests_meet_rows_through_equalities(spark, sf001):
     for report in (request_reports.history_for_requests, request_reports.bbox_for_requests, request_reports.near_for_requests):
         plan = _plan(report(spark, sf001))
         assert "HashJoin" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_messages_are_told_apart_without_sorting(spark, sf001):
+    for report in (ingest_reports.route_payloads, ingest_reports.dedup_first_arrival, ingest_reports.decode_locations_strict):
+        assert "SortAggregate" not in _plan(report(spark, sf001))
+
+
+def test_stored_keys_are_read_for_touched_days_only(spark, tmp_path):
+    rows = [(1, "u", "d", 5), (2, "u", "d", 86400 * 20000), (3, "u", "d", 86400 * 10000), (4, "u", "d", 2 ** 60)]
+    locs = spark.createDataFrame(rows, "id bigint, user string, device string, tst bigint")
+    store = Store(str(tmp_path / "store"))
+    full = locs.select(*[F.col(c.name) if c.name in locs.columns else F.lit(None).cast(c.dataType).alias(c.name) for c in LOCATION_SCHEMA.fields])
+    store.append_locations(full)
+    runs = day_runs(locs.where("id in (1, 2)"))
+    assert runs == [(0, 0), (20000, 20000)]
+    keys = store.stored_keys(spark, runs)
+    assert sorted(r["tst"] for r in keys.collect()) == [5, 86400 * 20000]
+    assert "tst_date" in _plan(keys).split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert [r["tst"] for r in store.stored_keys(spark, day_runs(locs.where("id = 4"))).collect()] == [2 ** 60]
+    assert store.stored_keys(spark, []).count() == 0 == len(day_runs(locs.limit(0)))
