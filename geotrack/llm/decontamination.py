@@ -167,5 +167,5 @@ def is_contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
 
 def without_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that are not contaminated, with all their columns (null ids stay)."""
-    bad = benchmark_hits(docs, items, id_col, text_col).where(is_contaminated()).select(F.col(id_col).alias("_bad"))
-    return docs.join(bad.distinct(), docs[id_col] == F.col("_bad"), "left_anti")
+    bad = benchmark_hits(docs, items, id_col, text_col).where(is_contaminated()).select(F.col(id_col).alias("_bad")).distinct()
+    return docs.join(bad, docs[id_col] == bad["_bad"], "left_anti")

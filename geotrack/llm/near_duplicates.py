@@ -306,4 +306,4 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     extra = (similar_documents(docs, id_col, text_col).where(F.col(id_col) != F.col("class_id"))
              .select(F.col(id_col).alias("_extra")).distinct())
-    return docs.join(extra, docs[id_col] == F.col("_extra"), "left_anti")
+    return docs.join(extra, docs[id_col] == extra["_extra"], "left_anti")

@@ -104,6 +104,7 @@ def repeated_documents(docs: DataFrame, weigh: Callable[[list[str | None]], list
     Ids must be unique, and rows without an id are taken once.
     """
     repeats = mix_sources(docs, weigh, id_col=id_col, **options).select(F.col(id_col).alias("_id"), "repeats")
-    times = F.coalesce("repeats", F.lit(1))
-    return (docs.join(repeats, docs[id_col] == F.col("_id"), "left")
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*[docs[c] for c in docs.columns]))
+    times = F.coalesce(repeats["repeats"], F.lit(1))
+    row = F.struct(*[docs[c].alias(c) for c in docs.columns])
+    return (docs.join(repeats, docs[id_col] == repeats["_id"], "left")
+            .select(F.explode(F.array_repeat(row, times)).alias("row")).select("row.*"))
