@@ -1,9 +1,11 @@
 """Remove passages of three or more lines that occur earlier in the corpus.
 
-Every run of three consecutive lines is a window. The first occurrence of a
-repeated window (smallest document id, then position) stays; the lines that all
-later occurrences cover are merged and removed. Lines that a first occurrence
-needs are never removed, so every window survives whole somewhere.
+Every run of three consecutive lines is a window. All lines that later
+occurrences of a window cover are removed; its first occurrence (smallest
+document id, then position) does not count as one. A line is only ever removed
+because an earlier place holds it too, so every line survives somewhere. Where a
+passage repeats itself so closely that a later occurrence of a window overlaps
+the first one, the lines of the first one stay.
 """
 
 from __future__ import annotations
@@ -40,13 +42,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     place = F.struct("id", "text_key", "at")
     firsts = (windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
               .where("n > 1").drop("n"))
-    found = windows.join(firsts, ["h1", "h2"]).withColumn("later", ~place.eqNullSafe(F.col("first")))
-    covered = F.expr(f"flatten(transform(%s, i -> sequence(i, i + {WINDOW - 1})))".replace("%s", "later_at"))
-    kept = F.expr(f"flatten(transform(%s, i -> sequence(i, i + {WINDOW - 1})))".replace("%s", "first_at"))
-    cuts = (found.groupBy("id", "text_key")
-            .agg(F.collect_set(F.when(F.col("later"), F.col("at"))).alias("later_at"),
-                 F.collect_set(F.when(~F.col("later"), F.col("at"))).alias("first_at"))
-            .select("id", "text_key", F.array_sort(F.array_except(covered, kept)).alias("removed"))
+    later = windows.join(firsts, ["h1", "h2"]).where(~place.eqNullSafe(F.col("first")))
+    overlaps = F.expr(f"id <=> first.id and text_key = first.text_key and at < first.at + {WINDOW}")
+    lines_of = f"flatten(transform(%s, i -> sequence(i, i + {WINDOW - 1})))"
+    cuts = (later.groupBy("id", "text_key")
+            .agg(F.collect_set("at").alias("later_at"), F.collect_set(F.when(overlaps, F.col("first.at"))).alias("first_at"))
+            .select("id", "text_key", F.array_sort(F.array_except(
+                F.expr(lines_of % "later_at"), F.expr(lines_of % "first_at"))).alias("removed"))
             .where(F.size("removed") > 0))
     cut = rows.withColumn("text_key", F.xxhash64("text")).alias("r").join(
         cuts.alias("c"), F.expr("r.id <=> c.id and r.text_key = c.text_key"), "left")
