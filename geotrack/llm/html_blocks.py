@@ -6,7 +6,8 @@ import re
 from html import unescape
 from typing import NamedTuple
 
-_ATTRIBUTES = r"""(?:[^<>"']++|"[^"]{0,2000}"|'[^']{0,2000}'|["'])*+"""
+# A quote opens a value only after an equals sign; elsewhere it is an ordinary character.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s<>"'][^\s<>]*+)?+)*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)"
