@@ -3,6 +3,9 @@
 For each language a zstandard dictionary is made of raw sample text. A text is
 compressed with every dictionary; the language whose dictionary leaves the
 fewest bytes is the answer, and a lead below MIN_MARGIN is too narrow to accept.
+Long texts are compressed in blocks that each start from the dictionary again:
+further on, a text would be compressed from its own earlier part, equally well in
+every language.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ USUAL_BYTES = 4_000     # longer texts are sampled only where a language has too
 MIN_MARGIN = 0.002      # least lead over the second language, as a share of its bytes
 LEVEL, SHORTEST_MATCH = 6, 3
 LEAD_IN = 500           # sample text put before each text, so that short texts are encoded too
+BLOCK_BYTES = 16_384    # text compressed at once
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -76,8 +80,9 @@ def _classify(batches: Iterator[pa.RecordBatch], samples: dict[str, bytes]) -> I
                 margins.append(0.0)
                 continue
             plain = _plain(text)
-            sizes = sorted(((max(len(coder.compress(lead + plain)) - own, 1), lang) for lang, coder, lead, own in coders),
-                           key=lambda x: x[0])
+            blocks = [plain[i:i + BLOCK_BYTES] for i in range(0, len(plain), BLOCK_BYTES)]
+            sizes = sorted(((max(sum(len(coder.compress(lead + block)) - own for block in blocks), 1), lang)
+                            for lang, coder, lead, own in coders), key=lambda x: x[0])
             best = sizes[0][0]
             langs.append(sizes[0][1])
             scores.append(1 / sum(2.0 ** -min(size - best, 1000) for size, _ in sizes))
