@@ -35,8 +35,11 @@ def _best(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
         return pa.table({n: pa.array([], pa.int64()) for n in names})
     ids, query_ids = shard.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
     scores = (_grid(queries.column("vector")) @ _grid(shard.column("vector")).T).astype(np.int64)
-    n, kept = len(ids), min(k + 1, len(ids))  # one more, as the query itself may be among them
+    n, kept = len(ids), min(k, len(ids))
     rank = scores * n + (n - 1 - np.arange(n))  # unique, and larger for smaller ids
+    own, end = np.searchsorted(ids, query_ids), np.searchsorted(ids, query_ids, side="right")
+    for i in np.flatnonzero(own < end):  # the query itself comes last, however often it is there
+        rank[i, own[i]:end[i]] = np.iinfo(np.int64).min
     top = np.argpartition(rank, n - kept, axis=1)[:, n - kept:]
     row = np.repeat(np.arange(len(query_ids)), kept)
     column = top.ravel()
