@@ -11,6 +11,9 @@ Operators (DataFrame in, DataFrame out):
   language_id       language by compressed size
   chat_format       conversation logs rendered for chat training
   source_mix        documents repeated or sampled to per-source targets
+  passage_dedup     passages that earlier documents hold removed (suffix array)
+  turn_repair       damaged conversations put right at the lowest cost
+  token_alignment   token groups that two tokenizers share
 ``reports`` applies each to the tables of a folder. Nothing else in the
 library imports this subpackage.
 """

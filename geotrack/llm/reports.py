@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrack.llm import (
-    chat_format, decontamination, html_extraction, language_id, line_dedup, near_duplicates, quality, sharding,
-    source_mix, vector_search,
+    chat_format, decontamination, html_extraction, language_id, line_dedup, near_duplicates, passage_dedup,
+    quality, sharding, source_mix, turn_repair, vector_search,
 )
 from geotrack.llm.labelled_pages import labelled_pages
 
@@ -61,6 +61,13 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    return passage_dedup.remove_repeated_passages(_table(spark, folder, "documents")).select(
+        "doc_id", F.col("size").alias("n_bytes"), F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Rendered conversations of an event log, with digests of what is read back from them."""
     chats = chat_format.render(chat_format.fold_messages(events))
@@ -72,6 +79,14 @@ def conversation_digests(events: DataFrame) -> DataFrame:
                     F.length("formatted").cast("bigint").alias("formatted_chars"), "formatted"))
 
 
+def repair_digests(turns: DataFrame, known: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of all known conversations."""
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return turn_repair.repair_conversations(turns, known).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near equal bytes."""
     return sharding.assign_shards(_table(spark, folder, "documents"), 16).select(
