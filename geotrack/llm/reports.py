@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from geotrack.llm import (
     chat_format, decontamination, html_extraction, language_id, line_dedup, near_duplicates, passage_dedup,
-    quality, sharding, source_mix, turn_repair, vector_search,
+    quality, sharding, source_mix, token_alignment, turn_repair,
+    vector_search,
 )
 from geotrack.llm.labelled_pages import labelled_pages
 
@@ -68,6 +69,12 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def token_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Token groups of every document under two public tokenizers, and how common its links are."""
+    return token_alignment.align_tokens(_table(spark, folder, "documents")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Rendered conversations of an event log, with digests of what is read back from them."""
     chats = chat_format.render(chat_format.fold_messages(events))
