@@ -3,8 +3,11 @@
 Two equal strings of LENGTH bytes also agree in the smallest hash of the short
 strings inside them, their anchor. So each document is cut into pieces whose
 strings share an anchor, and only pieces with equal anchors have to meet. There
-a suffix array tells which strings are equal. Anchors that one document alone
-holds are dropped first, so most of the text never moves.
+a suffix array tells which strings are equal.
+
+Most pieces need not meet: of two equal strings, SIDE bytes to the left or to the
+right of the anchor are equal too. So anchors go ahead with a checksum of either
+side, and only pieces move whose anchor and one side occur in another document.
 
 Documents are dealt to blocks of about BLOCK bytes. A block names each of its
 anchors once and sends each different piece once, so a passage that a third of
@@ -26,6 +29,7 @@ from geotrack.llm.words import mix, text_bytes
 
 LENGTH = 50  # bytes that two documents must have in common
 GRAM = 16  # bytes hashed for an anchor
+SIDE = (LENGTH - GRAM) // 2  # bytes next to the anchor: a string that has fewer on one side has as many on the other
 BLOCK = 8 << 20
 STEP_BITS = 20  # a block's text is hashed in steps of this many bits' length
 
@@ -37,11 +41,12 @@ _PIECES = pa.schema([("anchor", pa.int64()), ("block", pa.int64()), ("at", pa.in
 
 
 class Runs(NamedTuple):
-    """Stretches of strings with one anchor: where the first starts, how many there are, and the anchor."""
+    """Stretches of strings with one anchor: where the first starts, how many there are, the anchor and its place."""
 
     starts: np.ndarray
     counts: np.ndarray
     anchors: np.ndarray
+    places: np.ndarray
 
     def of(self, which: np.ndarray) -> Runs:
         return Runs(*(values[which] for values in self))
@@ -49,7 +54,7 @@ class Runs(NamedTuple):
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
     """The runs of all strings of LENGTH bytes that lie inside one of the texts."""
-    found = [Runs(*(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64)))]
+    found = [Runs(*(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.int64)))]
     outside = np.zeros(len(data) + 1, dtype=np.int32)
     np.add.at(outside, np.maximum(offsets[1:] - LENGTH + 1, offsets[:-1]), 1)
     np.add.at(outside, offsets[1:], -1)
@@ -74,10 +79,23 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
         edges = np.flatnonzero(np.diff(place, prepend=-2, append=-2))
         first = edges[:-1]
         inside = place[first] >= 0
-        found.append(Runs(first[inside] + begin, np.diff(edges)[inside], grams[place[first[inside]]]))
+        at = place[first[inside]]
+        found.append(Runs(first[inside] + begin, np.diff(edges)[inside], grams[at], at + begin))
     return Runs(*map(np.concatenate, zip(*found)))
 
 
+def side_sums(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Checksums of the SIDE bytes before and after each anchor, 16 bits each in one number."""
+    blank = np.zeros(SIDE, dtype=np.uint8)
+    data, sums = np.concatenate([blank, data, blank]), []
+    for first in (places, places + SIDE + GRAM):
+        total = np.zeros(len(places), dtype=np.uint64)
+        for at in range(SIDE):
+            total = (total + _VALUES[data[first + at]]) * np.uint64(_BASE)
+        sums.append((mix(total) >> np.uint64(48)).astype(np.int64))
+    return sums[0] << 16 | sums[1]
+
+
 class Block:
     """The documents of one block in a fixed order, and the runs of those that have an id."""
 
@@ -105,23 +123,32 @@ class Block:
 
 
 def _anchors(key: tuple, docs: pa.Table) -> pa.Table:
-    """Every anchor of a block once, and whether several of its documents hold it."""
+    """Every anchor of a block once with the same sides; ``held`` is the block's number, or ``~number`` if several documents hold it."""
     block = Block(docs)
-    order = np.argsort(block.runs.anchors)
-    anchors, owners = block.runs.anchors[order], block.owners(block.runs.starts)[order]
-    first = np.flatnonzero(np.diff(anchors, prepend=anchors[:1] + np.uint64(1)))
+    sides = side_sums(block.data, block.runs.places)
+    order = np.lexsort((sides, block.runs.anchors))
+    anchors, sides, owners = block.runs.anchors[order], sides[order], block.owners(block.runs.starts)[order]
+    first = np.flatnonzero(np.concatenate([[True] * (len(order) > 0), (anchors[1:] != anchors[:-1]) | (sides[1:] != sides[:-1])]))
     several = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first) if len(first) else np.zeros(0, dtype=bool)
-    return pa.table({"anchor": anchors[first].view(np.int64), "block": np.full(len(first), key[0].as_py()), "several": several})
+    number = key[0].as_py()
+    # Sides lie next to the anchor and the number comes last, so that rows of a block shrink well.
+    held = np.where(several, ~number, number) << 32 | sides[first]
+    return pa.table({"anchor": anchors[first].view(np.int64), "held": held})
+
+
+def _with_sides(anchors: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """One number for an anchor and its sides."""
+    return anchors + sides.astype(np.uint64) * np.uint64(_BASE)
 
 
 def _shared_pieces(key: tuple, docs: pa.Table, shared: pa.Table) -> pa.Table:
     """The different pieces of a block at shared anchors, with the smallest and greatest id that holds them."""
     block = Block(docs) if shared.num_rows else None
-    wanted = np.sort(shared.column("anchor").to_numpy().view(np.uint64))
+    wanted = np.sort(_with_sides(shared.column("anchor").to_numpy().view(np.uint64), shared.column("sides").to_numpy()))
     if block is None or not len(block.runs.starts):
         return pa.table({"anchor": [], "block": [], "at": [], "low": [], "high": [], "piece": []}, schema=_PIECES)
-    near = np.minimum(np.searchsorted(wanted, block.runs.anchors), len(wanted) - 1)
-    runs = block.runs.of(wanted[near] == block.runs.anchors)
+    own = _with_sides(block.runs.anchors, side_sums(block.data, block.runs.places))
+    runs = block.runs.of(wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own)
     pieces, number = block.pieces(runs)
     order = np.argsort(number, kind="stable")
     first = np.flatnonzero(np.diff(number[order], prepend=-1))
@@ -207,8 +234,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     removes nothing from others, and rows with the same id don't shorten each
     other. Other columns are not read.
 
-    All different surroundings of one 16-byte string meet in one task, and so does the text of
-    one document.
+    One task holds all different surroundings of a 16-byte string that repeat with SIDE more bytes,
+    and one the text of a document.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"))
@@ -216,9 +243,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     blocks = total // BLOCK + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
 
-    anchors = rows.groupBy("block").applyInArrow(_anchors, "anchor bigint, block bigint, several boolean")
-    holders = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
-    shared = anchors.withColumn("holders", holders).where("holders > 1 or several").select("block", "anchor")
+    # Rows of one anchor meet once; both counts work on that partitioning.
+    anchors = rows.groupBy("block").applyInArrow(_anchors, "anchor bigint, held bigint").repartition("anchor").select(
+        "anchor", F.shiftright("held", 32).alias("block"), F.expr("held & 4294967295").alias("sides"),
+        F.expr("held & 4294901760").alias("left"), F.expr("held & 65535").alias("right"))
+    for side in ("left", "right"):
+        anchors = anchors.withColumn(f"same_{side}", F.count(F.lit(1)).over(Window.partitionBy("anchor", side)))
+    shared = (anchors.where("same_left > 1 or same_right > 1 or block < 0")
+              .select(F.when(F.col("block") < 0, F.bitwise_not("block")).otherwise(F.col("block")).alias("block"), "anchor", "sides"))
     pieces = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         _shared_pieces, "anchor bigint, block bigint, at bigint, low bigint, high bigint, piece binary")
     repeats = (pieces.withColumn("part", F.pmod("anchor", F.lit(2 * blocks))).groupBy("part")
