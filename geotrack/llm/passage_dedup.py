@@ -36,7 +36,7 @@ STEP_BITS = 20  # a block's text is hashed in steps of this many bits' length
 _VALUES = np.random.default_rng(50).integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _DOCUMENT = "id bigint, size bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-_PIECES = pa.schema([("anchor", pa.int64()), ("block", pa.int64()), ("at", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
+_PIECES = pa.schema([("anchor", pa.int64()), ("block", pa.int64()), ("at", pa.int64()), ("low", pa.int64()), ("span", pa.int64()),
                      ("piece", pa.binary())])
 
 
@@ -136,26 +136,22 @@ def _anchors(key: tuple, docs: pa.Table) -> pa.Table:
     return pa.table({"anchor": anchors[first].view(np.int64), "held": held})
 
 
-def _with_sides(anchors: np.ndarray, sides: np.ndarray) -> np.ndarray:
-    """One number for an anchor and its sides."""
-    return anchors + sides.astype(np.uint64) * np.uint64(_BASE)
-
-
 def _shared_pieces(key: tuple, docs: pa.Table, shared: pa.Table) -> pa.Table:
-    """The different pieces of a block at shared anchors, with the smallest and greatest id that holds them."""
+    """The different pieces of a block at shared anchors, with the smallest id that holds them and how far the greatest is from it."""
     block = Block(docs) if shared.num_rows else None
-    wanted = np.sort(_with_sides(shared.column("anchor").to_numpy().view(np.uint64), shared.column("sides").to_numpy()))
+    wanted = np.sort(shared.column("wanted").to_numpy())
     if block is None or not len(block.runs.starts):
-        return pa.table({"anchor": [], "block": [], "at": [], "low": [], "high": [], "piece": []}, schema=_PIECES)
-    own = _with_sides(block.runs.anchors, side_sums(block.data, block.runs.places))
+        return pa.table({name: [] for name in _PIECES.names}, schema=_PIECES)
+    own = block.runs.anchors.view(np.int64) ^ side_sums(block.data, block.runs.places)
     runs = block.runs.of(wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own)
     pieces, number = block.pieces(runs)
     order = np.argsort(number, kind="stable")
     first = np.flatnonzero(np.diff(number[order], prepend=-1))
     owners = block.owners(runs.starts)[order]
+    low = np.minimum.reduceat(owners, first)
     return pa.table({
         "anchor": runs.anchors[order[first]].view(np.int64), "block": np.full(len(first), key[0].as_py()), "at": runs.starts[order[first]],
-        "low": np.minimum.reduceat(owners, first), "high": np.maximum.reduceat(owners, first), "piece": pieces.cast(pa.binary())}, schema=_PIECES)
+        "low": low, "span": np.maximum.reduceat(owners, first) - low, "piece": pieces.cast(pa.binary())}, schema=_PIECES)
 
 
 def _repeated(pieces: pa.Table) -> pa.Table:
@@ -181,7 +177,7 @@ def _repeated(pieces: pa.Table) -> pa.Table:
     bounds = np.searchsorted(piece, np.arange(len(different.starts) + 1))
     each = np.diff(bounds)[number]
     row, stretch = np.repeat(np.arange(len(number)), each), spread(bounds[number], each)
-    later = holder[stretch] < pieces.column("high").to_numpy()[row]
+    later = holder[stretch] < (low + pieces.column("span").to_numpy())[row]
     row, stretch = row[later], stretch[later]
     return pa.table({"block": pieces.column("block").to_numpy()[row], "at": pieces.column("at").to_numpy()[row],
                      "begin": begin[stretch], "size": size[stretch], "holder": holder[stretch]})
@@ -250,10 +246,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     for side in ("left", "right"):
         anchors = anchors.withColumn(f"same_{side}", F.count(F.lit(1)).over(Window.partitionBy("anchor", side)))
     shared = (anchors.where("same_left > 1 or same_right > 1 or block < 0")
-              .select(F.when(F.col("block") < 0, F.bitwise_not("block")).otherwise(F.col("block")).alias("block"), "anchor", "sides"))
+              .select(F.when(F.col("block") < 0, F.bitwise_not("block")).otherwise(F.col("block")).alias("block"),
+                      F.col("anchor").bitwiseXOR(F.col("sides")).alias("wanted")))
     pieces = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        _shared_pieces, "anchor bigint, block bigint, at bigint, low bigint, high bigint, piece binary")
-    repeats = (pieces.withColumn("part", F.pmod("anchor", F.lit(2 * blocks))).groupBy("part")
+        _shared_pieces, "anchor bigint, block bigint, at bigint, low bigint, span bigint, piece binary")
+    repeats = (pieces.withColumn("part", F.pmod("anchor", F.lit(2 * blocks))).drop("anchor").groupBy("part")
                .applyInArrow(_repeated, "block bigint, at bigint, begin bigint, size bigint, holder bigint"))
     return (rows.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(_without_repeats, _DOCUMENT)
             .withColumnRenamed("id", id_col))
