@@ -250,22 +250,21 @@ where pos <= 5000
 """
 
 
-def _anchor_box(spark: SparkSession, root: str):
-    locs = _locs(spark, root)
-    a = anchor_row(locs)
-    return locs, a
-
-
-def bbox_search(spark: SparkSession, root: str) -> DataFrame:
+def search_box(locs: DataFrame) -> DataFrame:
     """Fixes in a 0.1 x 0.1 degree box around the first stored row, oldest
     first, default box limit (10,000)."""
-    locs, a = _anchor_box(spark, root)
+    a = anchor_row(locs)
     if a is None:
         return S.with_pos(locs.limit(0), [F.col("tst")]).select(*_SHORT)
     return S.bbox(locs, a.lat - BOX_HALF_DEG, a.lon - BOX_HALF_DEG, a.lat + BOX_HALF_DEG,
                   a.lon + BOX_HALF_DEG).select(*_SHORT)
 
 
+def bbox_search(spark: SparkSession, root: str) -> DataFrame:
+    """``search_box`` over the stored locations."""
+    return search_box(_locs(spark, root))
+
+
 _ANCHOR_SQL = "(select * from locations order by id limit 1)"
 BBOX_SEARCH_SQL = f"""
 select * from (
@@ -278,7 +277,8 @@ where pos <= 10000
 
 def bbox_search_user_desc(spark: SparkSession, root: str) -> DataFrame:
     """The first row's user: newest 100 fixes inside the same box, newest first."""
-    locs, a = _anchor_box(spark, root)
+    locs = _locs(spark, root)
+    a = anchor_row(locs)
     if a is None:
         return S.with_pos(locs.limit(0), [F.col("tst")]).select(*_SHORT)
     return S.bbox(locs, a.lat - BOX_HALF_DEG, a.lon - BOX_HALF_DEG, a.lat + BOX_HALF_DEG,
@@ -308,15 +308,20 @@ from locations where lat between -90e0 and 90e0 and lon >= 170e0 and lon <= -170
 _NEAR = ["pos", "id", "user", "device", "tst", "lat", "lon", "distance_m"]
 
 
-def near_search(spark: SparkSession, root: str) -> DataFrame:
+def search_around(locs: DataFrame) -> DataFrame:
     """Fixes within 5 km of the first stored row, nearest first, limit 1,000."""
-    locs, a = _anchor_box(spark, root)
+    a = anchor_row(locs)
     if a is None:
         return locs.limit(0).select(F.lit(1).cast("bigint").alias("pos"), *_NEAR[1:-1],
                                     F.lit(0.0).alias("distance_m"))
     return S.near(locs, a.lat, a.lon, 5_000.0).select(*_NEAR)
 
 
+def near_search(spark: SparkSession, root: str) -> DataFrame:
+    """``search_around`` over the stored locations."""
+    return search_around(_locs(spark, root))
+
+
 def _near_sql(radius: float, limit: int, extra: str = "", cols: str = 'l.id, l."user", l.device, l.tst, l.lat, l.lon') -> str:
     d = ("2 * 6371000e0 * asin(sqrt(pow(sin((l.lat - a.lat) * (pi() / 180) / 2), 2) "
          "+ cos(a.lat * (pi() / 180)) * cos(l.lat * (pi() / 180)) * pow(sin((l.lon - a.lon) * (pi() / 180) / 2), 2)))")
@@ -338,7 +343,8 @@ NEAR_SEARCH_SQL = _near_sql(5000, 1000)
 
 def near_search_capped(spark: SparkSession, root: str) -> DataFrame:
     """Radius search (5 km, limit 50) over only the oldest 200 box rows."""
-    locs, a = _anchor_box(spark, root)
+    locs = _locs(spark, root)
+    a = anchor_row(locs)
     if a is None:
         return near_search(spark, root)
     return S.near(locs, a.lat, a.lon, 5_000.0, limit=50, candidate_cap=True).select(*_NEAR)
@@ -363,7 +369,8 @@ where pos <= 50
 def near_search_device_window(spark: SparkSession, root: str) -> DataFrame:
     """The first row's device: fixes within 20 km of that row during Q1 2026,
     nearest first, limit 100."""
-    locs, a = _anchor_box(spark, root)
+    locs = _locs(spark, root)
+    a = anchor_row(locs)
     if a is None:
         return near_search(spark, root).select("pos", "id", "tst", "lat", "lon", "distance_m")
     flt = LocationFilter(user=a.user, device=a.device, from_tst=Q1_2026[0], to_tst=Q1_2026[1])
@@ -380,7 +387,8 @@ select pos, id, tst, lat, lon, distance_m from ({_near_sql(
 def near_latest_positions(spark: SparkSession, root: str) -> DataFrame:
     """Latest position of every device within 20 km of the first stored row,
     nearest first, all of them."""
-    locs, a = _anchor_box(spark, root)
+    locs = _locs(spark, root)
+    a = anchor_row(locs)
     cols = ["pos", "user", "device", "tst", "lat", "lon", "distance_m"]
     if a is None:
         return near_search(spark, root).select(*cols)

@@ -2,11 +2,11 @@
 
 import pytest
 
-from geotrack.plans import export_jobs, ingest_reports, store_reports, track_reports
+from geotrack.plans import export_jobs, ingest_reports, map_reports, store_reports, track_reports
 from tests.oracle import assert_same
 
 CASES = []
-for module in (store_reports, ingest_reports, track_reports, export_jobs):
+for module in (store_reports, ingest_reports, track_reports, export_jobs, map_reports):
     for name in dir(module):
         if name.endswith("_SQL") and not name.startswith("_"):
             CASES.append((module, name[:-4].lower(), name))
