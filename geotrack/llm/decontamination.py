@@ -135,8 +135,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
     Returns ``id_col``, n_words, n_hit (words inside any shared passage),
     spans (array of first and last word position, from 0) and items (distinct
     ids of the items found). A null or empty text has no words and no hit; items
-    without words are never found. Rows equal in id and words count once; other
-    columns of the inputs are not read, so their names do not matter.
+    without words are never found. Rows equal in id and words stay rows of their
+    own; other columns of the inputs are not read, so their names do not matter.
     """
     spark = docs.sparkSession
     corpus = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -154,7 +154,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", te
     positions = "flatten(transform(spans, s -> sequence(s.first, s.last)))"
     return (found.groupBy("id", "text_key", "n_words")
             .agg(F.collect_set(F.when(F.col("first").isNotNull(), F.struct("first", "last"))).alias("spans"),
-                 F.collect_set("item").alias("items"))
+                 F.collect_set("item").alias("items"), F.count_if(F.col("first").isNull()).alias("copies"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies"))))
             .select(F.col("id").alias(id_col), "n_words",
                     F.expr(f"cast(size(array_distinct({positions})) as bigint)").alias("n_hit"),
                     F.array_sort("spans").alias("spans"), F.array_sort("items").alias("items")))

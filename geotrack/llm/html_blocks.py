@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from collections import Counter
 from typing import NamedTuple
 
 # A quote opens a value only after an equals sign; elsewhere it is an ordinary character.
@@ -51,6 +52,7 @@ def leaf_blocks(html: str) -> list[Block]:
     """
     top = _Element("", frozenset(), frozenset(), None)
     stack, out, parts, linked, at = [top], [], [], 0, 0
+    opened: Counter[str] = Counter()  # open elements of each tag, so that unmatched end tags need no search
 
     def flush() -> None:
         nonlocal linked
@@ -62,6 +64,7 @@ def leaf_blocks(html: str) -> list[Block]:
         linked = 0
 
     def close(depth: int) -> None:
+        opened.subtract(e.tag for e in stack[depth:])
         del stack[depth:]
 
     def add(raw: str) -> None:
@@ -84,7 +87,7 @@ def leaf_blocks(html: str) -> list[Block]:
         elif tag == "br":
             parts.append(" ")
         if token[2]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
                     close(depth)
                     break
@@ -92,8 +95,9 @@ def leaf_blocks(html: str) -> list[Block]:
         if tag in _VOID or token[4].endswith("/") and tag not in _BREAKS:
             continue
         if tag in _BREAKS and "p" in stack[-1].tags:  # a paragraph holds no other block
-            close(max(i for i, e in enumerate(stack) if e.tag == "p"))
-        if ends := _ENDS.get(tag):
+            close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == "p"))
+        ends = _ENDS.get(tag, ())
+        if any(opened[end] for end in ends):
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag in ends:
                     close(depth)
@@ -110,6 +114,7 @@ def leaf_blocks(html: str) -> list[Block]:
                 else:
                     names = names | frozenset(_WORD.findall(value))
         stack.append(_Element(tag, above.tags | {tag}, names, main))
+        opened[tag] += 1
     add(html[at:])
     flush()
     return out

@@ -28,11 +28,15 @@ LEAD_IN = 500           # sample text put before each text, so that short texts
 BLOCK_BYTES = 16_384    # text compressed at once
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")  # letters, and a few numbers such as fractions
 # ASCII letters stay, other ASCII characters become spaces, the rest is kept.
 _LETTERS_ONLY = bytes(b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
 
 
+def _has_letter(text: str) -> bool:
+    return any(sign[0].isalpha() for sign in _WORD_SIGN.finditer(text))
+
+
 def _plain(text: str) -> bytes:
     """Lower-case letters with one space between words."""
     return b" ".join(text.lower().encode("utf-8", "replace").translate(_LETTERS_ONLY).split())
@@ -74,7 +78,7 @@ def _classify(batches: Iterator[pa.RecordBatch], samples: dict[str, bytes]) -> I
         langs, scores, margins = [], [], []
         for text in batch.column("text"):
             text = text.as_py()
-            if not coders or text is None or not _LETTER.search(text):
+            if not coders or text is None or not _has_letter(text):
                 langs.append(UNKNOWN)
                 scores.append(0.0)
                 margins.append(0.0)

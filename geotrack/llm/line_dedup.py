@@ -52,7 +52,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .where(F.size("removed") > 0))
     cut = rows.withColumn("text_key", F.xxhash64("text")).alias("r").join(
         cuts.alias("c"), F.expr("r.id <=> c.id and r.text_key = c.text_key"), "left")
-    left_over = F.expr("array_join(filter(split(text, '\\n', -1), (x, i) -> not array_contains(removed, i)), '\\n')")
+    # Named once as ``own``, the lines are not split again for each of them.
+    left_over = F.expr("""transform(array(split(text, '\\n', -1)), own -> array_join(
+        transform(array_except(sequence(0, size(own) - 1), removed), i -> own[i]), '\\n'))[0]""")
     return cut.select(
         F.col("r.id").alias(id_col),
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(left_over).alias("text"),

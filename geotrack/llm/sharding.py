@@ -14,6 +14,7 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotrack.llm.row_results import with_results
 from geotrack.session import checkpoint_root
 
 RANGES_PER_SHARD = 64
@@ -28,15 +29,31 @@ def assign_shards(records: DataFrame, shards: int, id_col: str = "doc_id", text_
     Returns ``id_col``, size (UTF-8 bytes of the text plus 1; null text: 1),
     text_crc32 (null text: as empty), shard (from 0) and slot (place inside the
     shard, from 0 without gaps). Equal texts share a shard unless they exceed
-    OVERFULL fair ranges. Repeated rows are records of their own; null ids are
-    allowed. Other columns are not read.
+    OVERFULL fair ranges. Repeated rows are records of their own, split like the
+    others; null ids are allowed. Other columns are not read.
     """
+    return _placed(records, shards, id_col, text_col).select(F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot")
+
+
+def sharded_records(records: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The records with all their columns, and the ``shard`` and ``slot`` that ``assign_shards`` gives them.
+
+    Columns of the records that are named so are replaced.
+    """
+    placed = _placed(records, shards, id_col, text_col).select(F.xxhash64("key", "sub_key").alias("key"), "shard", "slot")
+    own = F.xxhash64(F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))), F.xxhash64(F.lit("sub"), F.col(id_col)))
+    kept = [F.col("row")[c].alias(c) for c in records.columns if c not in ("shard", "slot")]
+    return with_results(records, own, placed, ["shard", "slot"]).select(*kept, "result.shard", "result.slot")
+
+
+def _placed(records: DataFrame, shards: int, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``assign_shards`` with the hashes of text and id that order them."""
     checkpoint_root(records.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     keys = records.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("bigint").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("key"),
-        F.xxhash64(F.lit("sub"), F.col(id_col)).alias("sub_key")).checkpoint()
+        F.xxhash64(F.lit("sub"), F.col(id_col)).alias("sub_key"), F.monotonically_increasing_id().alias("row")).checkpoint()
 
     total = keys.agg(F.sum("size")).first()[0] or 0
     ranges = shards * RANGES_PER_SHARD
@@ -63,7 +80,7 @@ def assign_shards(records: DataFrame, shards: int, id_col: str = "doc_id", text_
              .select("range", F.when(F.col("bytes") > OVERFULL * fair, F.least(F.ceil(F.col("bytes") / fair), "n"))
                      .otherwise(1).cast("int").alias("parts")))
     placed = (placed.join(F.broadcast(parts), "range")  # one row per range
-              .withColumn("part", F.pmod("sub_key", "parts").cast("int")).drop("parts")).checkpoint()
+              .withColumn("part", F.pmod(F.xxhash64("sub_key", "row"), "parts").cast("int")).drop("parts")).checkpoint()
 
     # Fewer than 3 * ranges rows: each range once, and one more per fair share in overfull ones.
     loads = placed.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
@@ -74,5 +91,5 @@ def assign_shards(records: DataFrame, shards: int, id_col: str = "doc_id", text_
         heapq.heappush(heap, (filled + load["bytes"], shard, n + load["n"]))
     deal = records.sparkSession.createDataFrame(plan, "range int, part int, shard int, first bigint")
     order = Window.partitionBy("range", "part").orderBy("key", "sub_key", "id")
-    return (placed.withColumn("row", F.row_number().over(order)).join(F.broadcast(deal), ["range", "part"])
-            .select(F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("first") + F.col("row") - 1).alias("slot")))
+    return (placed.withColumn("at", F.row_number().over(order)).join(F.broadcast(deal), ["range", "part"])
+            .withColumn("slot", F.col("first") + F.col("at") - 1))

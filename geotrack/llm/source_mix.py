@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geotrack.llm.row_results import with_results
 from geotrack.session import checkpoint_root
 
 BINS = 1024  # parts into which each source's random order is cut
@@ -95,11 +96,23 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
     by less than any document that could still be added. Null texts have size 0
     and are repeated like the others. The same seed gives the same mix.
     """
+    return _mix(docs, weigh, budget, max_epochs, seed, id_col, source_col, text_col).select(
+        F.col("id").alias(id_col), "source", "size", "source_size", "target", "repeats", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def _draw(seed: int, id_col: str, text_col: str) -> Column:
+    """A document's random number."""
+    return F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
+
+
+def _mix(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], budget: float, max_epochs: float, seed: int,
+         id_col: str, source_col: str, text_col: str) -> DataFrame:
+    """The rows of ``mix_sources``, each with its random number at ``at.draw``."""
     spark = docs.sparkSession
     checkpoint_root(spark)
     rows = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), word_count(F.col(text_col)).alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw"),
+        _draw(seed, id_col, text_col).alias("draw"),
         F.monotonically_increasing_id().alias("row")).checkpoint()
     sources = rows.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -117,17 +130,20 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]
     rows = rows.join(F.broadcast(breaks), "number").withColumn("extra", F.expr(f"""
         case when size = 0 then (at.bin + 1) * source_size <= {BINS} * part
              else size <= part and forall(breaks, b -> at < b.at or size <= b.open) end"""))
-    return rows.select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
-                       (F.col("whole") + F.col("extra").cast("int")).alias("repeats")).withColumn("taken", F.col("size") * F.col("repeats"))
+    return rows.withColumn("repeats", F.col("whole") + F.col("extra").cast("int"))
 
 
-def repeated_documents(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], id_col: str = "doc_id", **options) -> DataFrame:
-    """The mix itself: every row as often as it is taken, with all its columns.
+def repeated_documents(docs: DataFrame, weigh: Callable[[list[str | None]], list[float]], budget: float = 1.5, max_epochs: float = 2,
+                       seed: int = 0, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """The mix itself: every row as often as ``mix_sources`` takes it, with all its columns.
 
-    Ids must be unique, and rows without an id are taken once.
+    Equal rows are rows of their own, and null ids are allowed.
     """
-    repeats = mix_sources(docs, weigh, id_col=id_col, **options).select(F.col(id_col).alias("_id"), "repeats")
-    times = F.coalesce(repeats["repeats"], F.lit(1))
-    row = F.struct(*[docs[c].alias(c) for c in docs.columns])
-    return (docs.join(repeats, docs[id_col] == repeats["_id"], "left")
-            .select(F.explode(F.array_repeat(row, times)).alias("row")).select("row.*"))
+    def key(draw: Column, source: Column) -> Column:
+        return F.xxhash64(draw, source.isNull(), source)
+
+    mixed = _mix(docs, weigh, budget, max_epochs, seed, id_col, source_col, text_col).select(
+        key(F.col("at.draw"), F.col("source")).alias("key"), "repeats")
+    own = key(_draw(seed, id_col, text_col), F.col(source_col).cast("string"))
+    found = with_results(docs, own, mixed, ["repeats"])
+    return found.select(F.explode(F.array_repeat("row", F.col("result.repeats").cast("int"))).alias("row")).select("row.*")

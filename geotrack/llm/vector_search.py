@@ -18,13 +18,14 @@ from geotrack.session import checkpoint_root
 
 QUERY_ROWS, SHARD_ROWS = 1024, 4096  # a tile's scores take 32 MB
 FAN_IN = 32                          # lists merged at once
+EXACT_PRODUCT = 2.0**49              # below it, floating-point products are exact and leave room for a rank
 
 
 def _grid(vectors: pa.ChunkedArray) -> np.ndarray:
     vectors = vectors.combine_chunks()
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.chunk(0)
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def _best(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
@@ -34,13 +35,19 @@ def _best(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     if not queries.num_rows or not shard.num_rows:
         return pa.table({n: pa.array([], pa.int64()) for n in names})
     ids, query_ids = shard.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
-    scores = (_grid(queries.column("vector")) @ _grid(shard.column("vector")).T).astype(np.int64)
+    left, right = _grid(queries.column("vector")), _grid(shard.column("vector"))
     n, kept = len(ids), min(k, len(ids))
-    rank = scores * n + (n - 1 - np.arange(n))  # unique, and larger for smaller ids
+    small = float(np.abs(left).max()) * float(np.abs(right).max()) * left.shape[1] < EXACT_PRODUCT
+    if small:
+        scores = (left.astype(np.float64) @ right.astype(np.float64).T).astype(np.int64)
+        rank = scores * n + (n - 1 - np.arange(n))  # unique, and larger for smaller ids
+    else:  # whole numbers throughout, without room for the id in the rank
+        scores = left @ right.T
+        rank = scores.copy()
     own, end = np.searchsorted(ids, query_ids), np.searchsorted(ids, query_ids, side="right")
     for i in np.flatnonzero(own < end):  # the query itself comes last, however often it is there
         rank[i, own[i]:end[i]] = np.iinfo(np.int64).min
-    top = np.argpartition(rank, n - kept, axis=1)[:, n - kept:]
+    top = np.argpartition(rank, n - kept, axis=1)[:, n - kept:] if small else np.argsort(~rank, axis=1, kind="stable")[:, :kept]
     row = np.repeat(np.arange(len(query_ids)), kept)
     column = top.ravel()
     other = ids[column] != query_ids[row]
@@ -53,7 +60,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, id_col: str =
     """The k candidates with the largest inner product for every query.
 
     Both inputs have ``id_col`` (bigint) and ``vector_col``, arrays of whole numbers
-    whose products sum to less than 2**49. Returns query_id, rank (from 1), vec_id
+    whose products sum to less than 2**63. Returns query_id, rank (from 1), vec_id
     and score; equal scores go to the smaller id. A query never finds its own id.
     Rows with a null id, a null or empty vector or a null component take no part,
     and vectors of different length are not compared. Repeated candidates count
