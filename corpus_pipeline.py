@@ -38,8 +38,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document of the mix: its shard and its slot there."""
-    return sharding.assign_shards(docs, SHARDS)
+    """Every document of the mix with its shard and its slot there."""
+    return sharding.sharded_records(docs, SHARDS)
 
 
 STAGES = [
