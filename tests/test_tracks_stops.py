@@ -60,6 +60,26 @@ def test_random_tracks_with_tiny_buckets(spark):
     assert got_stops == stops
 
 
+@pytest.mark.parametrize("shape", ["parked", "even steps", "wandering"])
+def test_tracks_without_a_long_hop_are_walked_in_pieces(spark, shape):
+    # made-up tracks of 3,000 points whose clusters follow from points far back
+    rng = random.Random(shape)
+    rows, lat = [], 48.0
+    for i in range(3000):
+        if shape == "parked":
+            lat = 48.0 + rng.uniform(-0.0004, 0.0004)
+        elif shape == "even steps":  # 60 m each: every second point opens a cluster, whichever the first is
+            lat += 0.00054
+        else:
+            lat += rng.uniform(-0.0008, 0.0008)
+        rows.append(("u", "d", -20_000 + i * 60, lat, 11.0))
+    pdf = pd.DataFrame(rows, columns=["user", "device", "tst", "lat", "lon"])
+    clusters, _, _ = _expected(pdf)
+    got = ST.stop_clusters(spark.createDataFrame(pdf), bucket_s=12_060).toPandas()
+    assert len(got) == len(pdf)
+    assert all(clusters[(r.user, r.device, r.tst)] == r.cluster for r in got.itertuples())
+
+
 def test_sequence_helpers_equal_plain_windows(spark, odd):
     locs = spark.read.parquet(f"{odd}/locations.parquet").select("user", "device", "tst", "lat")
     w = Window.partitionBy("user", "device").orderBy("tst")
