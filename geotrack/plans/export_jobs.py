@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrack.operators.erase import erase_user
 from geotrack.operators.export import export_parquet, rewrite_by_date
 from geotrack.operators.store import LocationFilter
 from geotrack.session import ensure_conf, work_dir
 from geotrack.sources import tables as T
 
 FLEET_USER = "fleetops"
+LOG_ROOT = "store/rec"
 MARCH_2026 = (1772323200, 1775001599)   # 2026-03-01T00:00:00Z .. 2026-03-31T23:59:59Z
 
 
@@ -50,3 +52,18 @@ def store_by_date_partitions(spark: SparkSession, root: str) -> DataFrame:
     ensure_conf(spark)
     written = rewrite_by_date(T.locations(spark, root, with_raw=True), work_dir(spark, "by-date"))
     return written.groupBy("tst_date").agg(F.count(F.lit(1)).alias("n"))
+
+
+def erase_fleet_user(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the fleet user from locations, messages and log tree; rows removed and kept per table."""
+    tables = [T.read_table(spark, root, name) for name in ("locations", "messages", "rec_lines")]
+    return erase_user(*tables, FLEET_USER, LOG_ROOT, work_dir(spark, "erased"))
+
+
+ERASE_FLEET_USER_SQL = f"""
+select 'locations' as table_name, count(*) filter ("user" = '{FLEET_USER}') as removed, count(*) filter ("user" <> '{FLEET_USER}') as kept from locations
+union all
+select 'messages', count(*) filter ("user" = '{FLEET_USER}'), count(*) filter ("user" <> '{FLEET_USER}') from messages
+union all
+select 'rec_lines', count(*) filter (path like '{LOG_ROOT}/{FLEET_USER}/%'), count(*) filter (path not like '{LOG_ROOT}/{FLEET_USER}/%') from rec_lines
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrack.operators import places, simplify
+from geotrack.operators import clock, places, simplify
 from geotrack.operators import stops as ST
 from geotrack.operators import tracks as TR
 from geotrack.sources import tables as T
@@ -105,3 +105,34 @@ def shared_stops(spark: SparkSession, root: str) -> DataFrame:
 def simplified_tracks(spark: SparkSession, root: str) -> DataFrame:
     """The points that draw every device's whole track to within 100 m."""
     return simplify.simplified_tracks(_locs(spark, root))
+
+
+def hourly_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Where every device was at every full hour, to replay a fleet or join it with other hourly data."""
+    return clock.hourly_positions(_locs(spark, root))
+
+
+HOURLY_POSITIONS_SQL = """
+with steps as (
+  select "user", device, tst, lat, lon, lag(tst) over w as a_tst, lag(lat) over w as a_lat, lag(lon) over w as a_lon
+  from locations window w as (partition by "user", device order by tst)),
+hours as (
+  select *, unnest(range((a_tst // 3600 + 1) * 3600, tst, 3600)) as h from steps where tst - a_tst <= 7200)
+select "user", device, h as hour_tst, a_lat + (lat - a_lat) * (h - a_tst) / (tst - a_tst) as lat,
+       a_lon + (lon - a_lon) * (h - a_tst) / (tst - a_tst) as lon, tst - a_tst as gap_s
+from hours
+union all
+select "user", device, tst, lat, lon, 0 from locations where tst % 3600 = 0
+"""
+
+
+def message_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Where its device was when each stored message came, for example when its connection was lost."""
+    return clock.message_positions(T.messages(spark, root), _locs(spark, root))
+
+
+MESSAGE_POSITIONS_SQL = """
+select m.id, l.id as location_id, l.tst, l.lat, l.lon, m.received_at - l.tst as age_s
+from messages m asof left join locations l
+  on m."user" = l."user" and m.device = l.device and m.received_at >= l.tst
+"""
