@@ -11,7 +11,8 @@ side, and only pieces move whose anchor and one side occur in another document.
 
 Documents are dealt to blocks of about BLOCK bytes. A block names each of its
 anchors once and sends each different piece once, so a passage that a third of
-all documents share arrives as one row per block.
+all documents share arrives as one row per block. Equal texts go to the same
+block, where all but those with the smallest id are known to be repeats.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ LENGTH = 50  # bytes that two documents must have in common
 GRAM = 16  # bytes hashed for an anchor
 SIDE = (LENGTH - GRAM) // 2  # bytes next to the anchor: a string that has fewer on one side has as many on the other
 BLOCK = 8 << 20
+ID_BYTES = 8  # so that many empty texts fill a block too
 STEP_BITS = 20  # a block's text is hashed in steps of this many bits' length
 
 _VALUES = np.random.default_rng(50).integers(0, 2**64, 256, dtype=np.uint64)
@@ -106,11 +108,25 @@ class Block:
         text = docs.column("text")
         self.data, self.offsets = text_bytes(text.chunk(0) if text.num_chunks else pa.array([], pa.binary()))
         named = docs.num_rows - self.ids.null_count  # nulls come last
-        self.runs = anchor_runs(self.data[:self.offsets[named]], self.offsets[:named + 1])
+        # Texts are numbered as they first appear, which is with their smallest id.
+        number = text.combine_chunks().dictionary_encode().indices.to_numpy()[:named]
+        smallest = self.id_of[np.unique(number, return_index=True)[1]]
+        self.copies = np.flatnonzero(self.id_of[:named] > smallest[number])
+        runs = anchor_runs(self.data[:self.offsets[named]], self.offsets[:named + 1])
+        self.runs = runs.of(~np.isin(self.documents(runs.starts), self.copies))
+
+    def documents(self, starts: np.ndarray) -> np.ndarray:
+        """Places of the documents that hold these positions."""
+        return np.searchsorted(self.offsets, starts, side="right") - 1
 
     def owners(self, starts: np.ndarray) -> np.ndarray:
         """Ids of the documents that hold these positions."""
-        return self.id_of[np.searchsorted(self.offsets, starts, side="right") - 1]
+        return self.id_of[self.documents(starts)]
+
+    def names(self) -> np.ndarray:
+        """Half of each run's anchor, then the checksums of its sides. Chance hits only make more pieces meet."""
+        # Anchors are the smallest hashes, so only their lower half is spread evenly.
+        return (self.runs.anchors << np.uint64(32)).view(np.int64) | side_sums(self.data, self.runs.places)
 
     def pieces(self, runs: Runs) -> tuple[list[bytes], np.ndarray]:
         """The different pieces among runs, and the number of each run's piece."""
@@ -123,17 +139,15 @@ class Block:
 
 
 def _anchors(key: tuple, docs: pa.Table) -> pa.Table:
-    """Every anchor of a block once with the same sides; ``held`` is the block's number, or ``~number`` if several documents hold it."""
+    """Every name in a block once; ``held`` is the block's number, or ``~number`` if several documents hold it."""
     block = Block(docs)
-    sides = side_sums(block.data, block.runs.places)
-    order = np.lexsort((sides, block.runs.anchors))
-    anchors, sides, owners = block.runs.anchors[order], sides[order], block.owners(block.runs.starts)[order]
-    first = np.flatnonzero(np.concatenate([[True] * (len(order) > 0), (anchors[1:] != anchors[:-1]) | (sides[1:] != sides[:-1])]))
+    names = block.names()
+    order = np.argsort(names)  # sorted rows shrink well
+    names, owners = names[order], block.owners(block.runs.starts)[order]
+    first = np.flatnonzero(np.concatenate([[True] * (len(order) > 0), names[1:] != names[:-1]]))
     several = np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first) if len(first) else np.zeros(0, dtype=bool)
     number = key[0].as_py()
-    # Sides lie next to the anchor and the number comes last, so that rows of a block shrink well.
-    held = np.where(several, ~number, number) << 32 | sides[first]
-    return pa.table({"anchor": anchors[first].view(np.int64), "held": held})
+    return pa.table({"name": names[first], "held": np.where(several, ~number, number)})
 
 
 def _shared_pieces(key: tuple, docs: pa.Table, shared: pa.Table) -> pa.Table:
@@ -142,7 +156,7 @@ def _shared_pieces(key: tuple, docs: pa.Table, shared: pa.Table) -> pa.Table:
     wanted = np.sort(shared.column("wanted").to_numpy())
     if block is None or not len(block.runs.starts):
         return pa.table({name: [] for name in _PIECES.names}, schema=_PIECES)
-    own = block.runs.anchors.view(np.int64) ^ side_sums(block.data, block.runs.places)
+    own = block.names()
     runs = block.runs.of(wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own)
     pieces, number = block.pieces(runs)
     order = np.argsort(number, kind="stable")
@@ -188,6 +202,9 @@ def _without_repeats(docs: pa.Table, repeats: pa.Table) -> pa.Table:
     block = Block(docs)
     data, offsets = block.data, block.offsets
     edge = np.zeros(len(data) + 1, dtype=np.int32)
+    copies = block.copies[np.diff(offsets)[block.copies] >= LENGTH]
+    np.add.at(edge, offsets[copies], 1)
+    np.add.at(edge, offsets[copies + 1], -1)
     if repeats.num_rows:
         at, begin, size, holder = (repeats.column(name).to_numpy() for name in ("at", "begin", "size", "holder"))
         sent = np.searchsorted(block.runs.starts, at)
@@ -220,6 +237,16 @@ def _without_repeats(docs: pa.Table, repeats: pa.Table) -> pa.Table:
                      "kept": kept.cast(pa.binary())})
 
 
+def _dealt(rows: DataFrame, blocks: int) -> DataFrame:
+    """Rows with the number of their block: equal texts share one, or several if they fill much of a block."""
+    rows = rows.withColumn("same", F.xxhash64("text"))
+    common = (rows.groupBy("same").agg(F.sum(F.octet_length("text") + ID_BYTES).alias("bytes")).where(F.col("bytes") > BLOCK // 4)
+              .select("same", F.ceil(F.col("bytes") / (BLOCK // 4)).alias("shares")))
+    share = F.pmod(F.xxhash64("id"), F.coalesce("shares", F.lit(1)))
+    return (rows.join(F.broadcast(common), "same", "left")
+            .select("id", "text", F.pmod(F.xxhash64("same", share), F.lit(blocks)).alias("block")))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document without the bytes covered by a 50-byte string that also starts in a document with a smaller id.
 
@@ -237,17 +264,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), text.alias("text"))
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = total // BLOCK + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
+    rows = _dealt(rows, blocks)
 
     # Rows of one anchor meet once; both counts work on that partitioning.
-    anchors = rows.groupBy("block").applyInArrow(_anchors, "anchor bigint, held bigint").repartition("anchor").select(
-        "anchor", F.shiftright("held", 32).alias("block"), F.expr("held & 4294967295").alias("sides"),
-        F.expr("held & 4294901760").alias("left"), F.expr("held & 65535").alias("right"))
+    anchor = F.shiftright("name", 32)
+    anchors = rows.groupBy("block").applyInArrow(_anchors, "name bigint, held bigint").repartition(anchor).select(
+        "name", "held", anchor.alias("anchor"), F.expr("name & 4294901760").alias("left"), F.expr("name & 65535").alias("right"))
     for side in ("left", "right"):
         anchors = anchors.withColumn(f"same_{side}", F.count(F.lit(1)).over(Window.partitionBy("anchor", side)))
-    shared = (anchors.where("same_left > 1 or same_right > 1 or block < 0")
-              .select(F.when(F.col("block") < 0, F.bitwise_not("block")).otherwise(F.col("block")).alias("block"),
-                      F.col("anchor").bitwiseXOR(F.col("sides")).alias("wanted")))
+    shared = (anchors.where("same_left > 1 or same_right > 1 or held < 0")
+              .select(F.when(F.col("held") < 0, F.bitwise_not("held")).otherwise(F.col("held")).alias("block"), F.col("name").alias("wanted")))
     pieces = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         _shared_pieces, "anchor bigint, block bigint, at bigint, low bigint, span bigint, piece binary")
     repeats = (pieces.withColumn("part", F.pmod("anchor", F.lit(2 * blocks))).drop("anchor").groupBy("part")

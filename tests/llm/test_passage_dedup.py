@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from geotrack.llm import passage_dedup
 from geotrack.llm.suffix_order import Pieces, shared_with_previous, sorted_suffixes
@@ -73,3 +74,16 @@ def test_long_text_and_empty_table(spark):
     docs = [(1, text[1_040_000:1_060_000]), (2, text), (3, text[500_000:500_100])]
     assert found(spark, docs) == plain(docs)
     assert found(spark, []) == []
+
+
+def test_copies_meet_in_a_block_and_send_nothing(spark, monkeypatch):
+    rng = random.Random(3)
+    text, other = (" ".join(str(rng.random()) for _ in range(30)) for _ in range(2))
+    block = pa.table({"id": [5, 2, 9, 2, 7, None], "text": [text.encode()] * 4 + [other.encode()] * 2})
+    assert (passage_dedup._anchors((pa.scalar(3),), block).column("held").to_numpy() == 3).all()  # one document holds each
+
+    monkeypatch.setattr(passage_dedup, "BLOCK", 40_000)
+    docs = [(i, text.encode()) for i in range(10)] + [(i, other.encode()) for i in range(10, 400)]
+    dealt = passage_dedup._dealt(spark.createDataFrame(docs, "id bigint, text binary"), 1000).collect()
+    assert len({r["block"] for r in dealt if r["id"] < 10}) == 1
+    assert 10 < len({r["block"] for r in dealt if r["id"] >= 10}) < 40  # a very common text doesn't fill one block
