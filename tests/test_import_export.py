@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from geotrack.operators.export import export_parquet
-from geotrack.operators.importer import import_lines
+from geotrack.operators.importer import import_lines, new_arrivals
 from geotrack.plans import export_jobs, import_jobs
 from geotrack.schema import LOCATION_COLUMNS
 from geotrack.sources.logtree import list_log_files, read_log_lines
@@ -111,6 +111,33 @@ def test_backfill_matches_rules(spark, sf001):
     assert counts == exp
 
 
+def test_new_keys_are_found_without_payloads(spark):
+    locs = spark.createDataFrame([], "_row bigint, path string, name string, line_no bigint, user string, device string, "
+                                     "tst bigint, payload string, lat double")
+    new = new_arrivals(locs, spark.createDataFrame([], "user string, device string, tst bigint"))
+    aggregates = [line for line in new._jdf.queryExecution().analyzed().toString().splitlines() if "Aggregate" in line]
+    assert aggregates and not any("payload" in line or "lat#" in line for line in aggregates)
+
+
+def test_backfill_of_repeated_and_unnumbered_lines(spark, tmp_path):
+    def line(tst, acc):
+        return L + f'{{"_type":"location","lat":1,"lon":2,"tst":{tst},"acc":{acc}}}'
+
+    # made-up log lines: one comes twice, one has no number, and keys repeat within and across files
+    rows = [("r/u/d/b.rec", 1, line(5, 1)), ("r/u/d/a.rec", 9, line(5, 2)), ("r/u/d/a.rec", 10, line(5, 3)),
+            ("r/u/d/b.rec", 2, line(6, 4)), ("r/u/d/b.rec", 2, line(6, 4)), ("r/u/d/b.rec", 3, line(7, 5)),
+            ("r/u/d/b.rec", None, line(7, 6)), ("r/u/c/z.rec", 1, line(5, 7)), ("r/u/c/z.rec", 2, None)]
+    lines, store = spark.createDataFrame(rows, "path string, line_no bigint, line string"), Store(str(tmp_path / "store"))
+    first = import_lines(lines, store, "r", "one")
+    assert [(r.id, r.device, r.tst, r.acc) for r in store.locations(spark).orderBy("id").collect()] == [
+        (1, "c", 5, 7.0), (2, "d", 5, 2.0), (3, "d", 7, 6.0), (4, "d", 6, 4.0)]
+    assert {r.path: (r.inserted, r.duplicate) for r in first.per_file.collect()} == {
+        "r/u/c/z.rec": (1, 0), "r/u/d/a.rec": (1, 1), "r/u/d/b.rec": (2, 3)}
+    again = import_lines(lines, store, "r", "two").counts.first()
+    assert (again.locations_inserted, again.locations_duplicate, again.lines) == (0, 8, 9)
+    assert store.locations(spark).count() == 4
+
+
 def test_export_round_trip(spark, sf001):
     locs = spark.read.parquet(f"{sf001}/locations.parquet").select(*LOCATION_COLUMNS)
     out = os.path.join(tempfile.mkdtemp(prefix="run-"), "export")
