@@ -3,6 +3,7 @@ relational reports."""
 
 from pyspark.sql import functions as F
 
+from geotrack.operators.ingest import spread
 from geotrack.plans import ingest_reports, request_reports, store_reports, track_reports
 from geotrack.schema import LOCATION_SCHEMA
 from geotrack.sources.store import Store, day_runs
@@ -106,3 +107,9 @@ def test_stored_keys_are_read_for_touched_days_only(spark, tmp_path):
     assert "tst_date" in _plan(keys).split("PartitionFilters: [")[1].split("PushedFilters")[0]
     assert [r["tst"] for r in store.stored_keys(spark, day_runs(locs.where("id = 4"))).collect()] == [2 ** 60]
     assert store.stored_keys(spark, []).count() == 0 == len(day_runs(locs.limit(0)))
+
+
+def test_only_scans_with_few_splits_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert "Exchange" not in _plan(spread(spark.range(0, 10, 1, cores - 1)))
+    assert spread(spark.range(0, 10, 1, 1)).rdd.getNumPartitions() == cores
