@@ -4,7 +4,7 @@ relational reports."""
 from pyspark.sql import functions as F
 
 from geotrack.operators.ingest import spread
-from geotrack.plans import ingest_reports, request_reports, store_reports, track_reports
+from geotrack.plans import import_jobs, ingest_reports, request_reports, store_reports, track_reports
 from geotrack.schema import LOCATION_SCHEMA
 from geotrack.sources.store import Store, day_runs
 
@@ -113,3 +113,8 @@ def test_only_scans_with_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in _plan(spread(spark.range(0, 10, 1, cores - 1)))
     assert spread(spark.range(0, 10, 1, 1)).rdd.getNumPartitions() == cores
+
+
+def test_import_counts_read_no_log_line_again(spark, sf001):
+    plan = _plan(import_jobs.import_log_tree_per_file(spark, sf001))
+    assert "Scan ExistingRDD" in plan and "FileScan" not in plan
